@@ -548,3 +548,36 @@ SELECT * EXCLUDE (landed_at, rn) FROM (
                  gender DESC NULLS LAST, state_code DESC NULLS LAST) AS rn
     FROM fact_landed)
 WHERE rn = 1"""
+
+BENEFICIARY_HISTORY_SQL = STAGED_CTES + """
+, y AS (
+    SELECT * FROM (SELECT *, row_number() OVER (
+              PARTITION BY patient_id, snapshot_year
+              ORDER BY birth_date DESC NULLS LAST, death_date DESC NULLS LAST,
+                       gender DESC NULLS LAST, vital_status DESC NULLS LAST,
+                       state_code DESC NULLS LAST) AS rn
+          FROM stg_beneficiary_year) WHERE rn = 1
+),
+c AS (
+    SELECT *, CASE WHEN lag(snapshot_year) OVER w IS NULL
+                    OR lag(birth_date) OVER w IS DISTINCT FROM birth_date
+                    OR lag(death_date) OVER w IS DISTINCT FROM death_date
+                    OR lag(gender) OVER w IS DISTINCT FROM gender
+                    OR lag(state_code) OVER w IS DISTINCT FROM state_code
+               THEN 1 ELSE 0 END AS starts
+    FROM y WINDOW w AS (PARTITION BY patient_id ORDER BY snapshot_year)
+),
+v AS (
+    SELECT *, sum(starts) OVER (PARTITION BY patient_id ORDER BY snapshot_year) AS version
+    FROM c
+),
+g AS (
+    SELECT patient_id, version, min(snapshot_year) AS valid_from_year,
+           max(snapshot_year) AS valid_to_year, any_value(birth_date) AS birth_date,
+           any_value(death_date) AS death_date, any_value(gender) AS gender,
+           any_value(state_code) AS state_code
+    FROM v GROUP BY patient_id, version
+)
+SELECT patient_id, valid_from_year, valid_to_year, birth_date, death_date, gender, state_code,
+       valid_to_year = max(valid_to_year) OVER (PARTITION BY patient_id) AS is_current
+FROM g"""

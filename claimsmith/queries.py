@@ -285,3 +285,87 @@ def claims_with_snapshot_demographics(spark: SparkSession, root: str) -> DataFra
 
 def beneficiary_state_changes(spark: SparkSession, root: str) -> DataFrame:
     return audits.beneficiary_state_changes(_models(spark, root).beneficiary_years)
+
+
+# Landing ----------------------------------------------------------------------------------
+
+def extract_archive_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Every line of each archive's first CSV member."""
+    from claimsmith.sources import archives
+    return archives.extract_archive_csv(RawTables(spark, root).landing_files)
+
+
+def scan_bronze_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Each extracted CSV parsed by its own header into named raw fields."""
+    from claimsmith.sources import archives
+    return archives.scan_extract_lines(
+        archives.extract_archive_csv(RawTables(spark, root).landing_files))
+
+
+def land_claim_archives(spark: SparkSession, root: str) -> DataFrame:
+    """Land every delivered archive's extract in a fresh bronze store, once."""
+    from claimsmith.sources import archives
+    t = RawTables(spark, root)
+    wh = _warehouse(spark, "landing")
+    return archives.land_archives(spark, t.landing_files, t.landed_objects, wh.bronze)
+
+
+def register_bronze_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Land the archives, then register a raw table over each finished object."""
+    from claimsmith.sources import archives
+    t = RawTables(spark, root)
+    wh = _warehouse(spark, "register")
+    archives.land_archives(spark, t.landing_files, t.landed_objects, wh.bronze)
+    return archives.register_bronze_tables(spark, wh.bronze, t.landed_objects)
+
+
+# Incremental loads --------------------------------------------------------------------------
+
+def _split_models(spark: SparkSession, root: str, cutoff: str):
+    from claimsmith.plans.incremental import split_by_landing
+    t = RawTables(spark, root)
+    inp_before, inp_after = split_by_landing(t.inpatient_claims, cutoff)
+    car_before, car_after = split_by_landing(t.carrier_claims, cutoff)
+    carry = ["landed_at"]
+    before = ClaimsModels(t.beneficiary_summary, inp_before, car_before, t.icd9_codes, carry)
+    after = ClaimsModels(t.beneficiary_summary, inp_after, car_after, t.icd9_codes, carry)
+    return before, after
+
+
+def merge_late_claims_into_fact(spark: SparkSession, root: str,
+                                cutoff: str = "2010-07-01 00:00:00") -> DataFrame:
+    """Load the fact from claims landed before the cutoff, then upsert the rest by key."""
+    from claimsmith.plans import incremental
+    before, after = _split_models(spark, root, cutoff)
+    path = _warehouse(spark, "merge").gold(warehouse.FACT_TABLE)
+    return incremental.merge_late_claims(before, after, path)
+
+
+def overwrite_fact_months(spark: SparkSession, root: str,
+                          cutoff: str = "2010-07-01 00:00:00") -> DataFrame:
+    """Store the early fact, then rebuild only the months late claims touch."""
+    from claimsmith.plans import incremental
+    before, after = _split_models(spark, root, cutoff)
+    path = _warehouse(spark, "months").gold(warehouse.FACT_TABLE)
+    return incremental.overwrite_fact_months(before, _models(spark, root), after, path)
+
+
+def upsert_current_beneficiaries(spark: SparkSession, root: str) -> DataFrame:
+    """Current patients through 2009, then the 2010 snapshot merged in by patient."""
+    from claimsmith.plans import incremental
+    path = _warehouse(spark, "patients").gold("current_patients")
+    return incremental.upsert_current_beneficiaries(_models(spark, root), path)
+
+
+def beneficiary_history(spark: SparkSession, root: str) -> DataFrame:
+    """Validity history of each patient's attributes, merged year by year."""
+    from claimsmith.plans import incremental
+    path = _warehouse(spark, "history").gold("patient_history")
+    return incremental.build_history(_models(spark, root), path)
+
+
+def incremental_spend_by_state(spark: SparkSession, root: str) -> DataFrame:
+    """State totals kept by folding in each landing day's claims."""
+    from claimsmith.plans import incremental
+    store = _warehouse(spark, "fold").path("gold", "state_totals")
+    return incremental.incremental_spend_by_state(_models(spark, root, ["landed_at"]), store)
