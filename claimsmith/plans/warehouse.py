@@ -146,3 +146,36 @@ def publish_silver_views(models: ClaimsModels, namespace: str = "silver") -> Dat
             F.lit(name).alias("view_name"), "row_count")
         counts = part if counts is None else counts.unionByName(part)
     return counts
+
+
+def refresh(tables, wh: Warehouse, database: str = "bronze") -> DataFrame:
+    """The whole refresh; one row per gold table with its rows and failing checks.
+
+    Lands new archives into the bronze store (finished objects are never landed
+    again, so a rerun lands nothing), registers missing raw tables, publishes the
+    silver views, quarantines bad raw rows, writes the fact (month-partitioned) and
+    both dimensions, then checks the written fact.
+    """
+    from claimsmith.sources import archives
+    spark = tables.spark
+    archives.land_archives(spark, tables.landing_files, tables.landed_objects, wh.bronze)
+    archives.register_bronze_tables(spark, wh.bronze, tables.landed_objects, database)
+    models = ClaimsModels.from_tables(tables)
+    publish_silver_views(models)
+    quarantine_bad_rows(models, wh)
+    write_fact(models, wh)
+    build_provider_dim(models, wh)
+    build_date_dim(models, wh)
+    checks = run_fact_checks(spark, wh)
+    failed = checks.agg(F.count(F.when(~F.col("passed"), 1)).cast("bigint").alias("checks_failed"))
+    parts = []
+    for name in (FACT_TABLE, PROVIDER_TABLE, DATE_TABLE):
+        stored = spark.read.parquet(wh.gold(name))
+        parts.append(stored.agg(F.count(F.lit(1)).alias("row_count"))
+                     .select(F.lit(name).alias("table_name"), "row_count"))
+    counts = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    fact_failed = failed.select(F.lit(FACT_TABLE).alias("table_name"), "checks_failed")
+    return (counts.join(fact_failed, "table_name", "left")
+            .select("table_name", "row_count",
+                    F.coalesce(F.col("checks_failed"), F.lit(0)).cast("bigint")
+                    .alias("checks_failed")))

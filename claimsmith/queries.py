@@ -369,3 +369,64 @@ def incremental_spend_by_state(spark: SparkSession, root: str) -> DataFrame:
     from claimsmith.plans import incremental
     store = _warehouse(spark, "fold").path("gold", "state_totals")
     return incremental.incremental_spend_by_state(_models(spark, root, ["landed_at"]), store)
+
+
+# Streaming --------------------------------------------------------------------------------
+
+def _claim_streams(spark: SparkSession, root: str):
+    from claimsmith.streaming.claims import ClaimStreams, table_stream
+    t = RawTables(spark, root)
+    m = _models(spark, root)
+    inp = table_stream(spark, f"{root}/inpatient_claims.parquet", t.inpatient_claims.schema)
+    car = table_stream(spark, f"{root}/carrier_claims.parquet", t.carrier_claims.schema)
+    return ClaimStreams(inp, car, m.patients, m.lookup)
+
+
+def stream_claims_fact(spark: SparkSession, root: str) -> DataFrame:
+    """Claims appended to the fact as they arrive; the fact once all have arrived."""
+    from claimsmith.schemas import FACT_COLUMNS
+    from claimsmith.streaming import claims
+    wh = _warehouse(spark, "stream-fact")
+    fact_path = wh.gold(warehouse.FACT_TABLE)
+    claims.stream_claims_fact(_claim_streams(spark, root), fact_path,
+                              wh.path("quarantine", "bad_fields"), wh.path("checkpoints", "fact"))
+    return spark.read.parquet(fact_path).select(*FACT_COLUMNS)
+
+
+def stream_spend_by_state(spark: SparkSession, root: str) -> DataFrame:
+    """State totals kept current from arriving claims; the totals once all have arrived."""
+    from claimsmith.streaming import claims
+    wh = _warehouse(spark, "stream-state")
+    path = wh.path("extracts", "spend_by_state")
+    claims.stream_spend_by_state(_claim_streams(spark, root), path,
+                                 wh.path("checkpoints", "state"))
+    return spark.read.parquet(path)
+
+
+def stream_patient_cost_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly patient cost kept current from arriving claims."""
+    from claimsmith.streaming import claims
+    wh = _warehouse(spark, "stream-trend")
+    path = wh.path("extracts", "patient_cost_trend")
+    claims.stream_patient_cost_trend(_claim_streams(spark, root), path,
+                                     wh.path("checkpoints", "trend"))
+    return claims.read_cost_trend(spark, path)
+
+
+def stream_land_archives(spark: SparkSession, root: str) -> DataFrame:
+    """Archives landed as they arrive; one row per archive once all have arrived."""
+    from claimsmith.sources import archives
+    from claimsmith.streaming import claims
+    t = RawTables(spark, root)
+    wh = _warehouse(spark, "stream-landing")
+    stream = claims.table_stream(spark, f"{root}/landing_files.parquet", t.landing_files.schema)
+    claims.stream_land_archives(spark, stream, t.landed_objects, wh.bronze,
+                                wh.path("checkpoints", "landing"))
+    return archives.landing_results(spark, wh.bronze)
+
+
+# Whole refresh ----------------------------------------------------------------------------
+
+def refresh_claims_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """Land, register, stage, build the three gold tables and check the fact."""
+    return warehouse.refresh(RawTables(spark, root), _warehouse(spark, "refresh"))
