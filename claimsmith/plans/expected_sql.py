@@ -450,8 +450,6 @@ FROM y JOIN s a ON a.patient_id = y.patient_id AND a.snapshot_year = y.snapshot_
        JOIN s b ON b.patient_id = y.patient_id AND b.snapshot_year = y.next_year
 WHERE a.state_code <> b.state_code"""
 
-VALIDATE_RAW_CLAIMS_SQL = None  # built below from the field lists
-
 _CHECKS = {
     "beneficiary": [("bene_birth_dt", "date"), ("bene_death_dt", "date")],
     "inpatient": [
@@ -581,3 +579,69 @@ g AS (
 SELECT patient_id, valid_from_year, valid_to_year, birth_date, death_date, gender, state_code,
        valid_to_year = max(valid_to_year) OVER (PARTITION BY patient_id) AS is_current
 FROM g"""
+
+
+def _profile_sql() -> str:
+    from claimsmith.schemas import BENEFICIARY_RAW, CARRIER_RAW, INPATIENT_RAW
+    tables = {
+        "beneficiary_summary": BENEFICIARY_RAW + ["file_year"],
+        "inpatient_claims": INPATIENT_RAW + ["landed_at"],
+        "carrier_claims": CARRIER_RAW + ["file_part", "landed_at"],
+    }
+    parts = []
+    for table, cols in tables.items():
+        for c in cols:
+            parts.append(f"SELECT '{table}' AS table_name, '{c}' AS column_name, "
+                         f"count(*) AS row_count, count(*) - count({c}) AS null_count, "
+                         f"count(DISTINCT {c}) AS distinct_count FROM {table}")
+    return "\nUNION ALL\n".join(parts)
+
+
+PROFILE_RAW_COLUMNS_SQL = _profile_sql()
+
+PUBLISH_DASHBOARD_EXTRACTS_SQL = STAGED_CTES + """
+SELECT 'spend_by_state' AS extract_name,
+       (SELECT count(DISTINCT coalesce(state_code, '<null>')) FROM fact) AS row_count
+UNION ALL SELECT 'avg_payment_by_diagnosis',
+       (SELECT count(*) FROM (SELECT DISTINCT primary_diagnosis_code,
+                                              primary_diagnosis_description FROM fact))
+UNION ALL SELECT 'patient_cost_trend',
+       (SELECT count(DISTINCT date_trunc('month', claims_start_date)) FROM fact)
+UNION ALL SELECT 'cost_by_age',
+       (SELECT count(*) FROM (SELECT DISTINCT patient_age_at_claim FROM fact))
+UNION ALL SELECT 'top_diagnoses',
+       (SELECT least(10, count(*)) FROM (SELECT DISTINCT primary_diagnosis_code,
+                                                         primary_diagnosis_description FROM fact))"""
+
+PUBLISH_SILVER_VIEWS_SQL = STAGED_CTES + """
+SELECT 'stg_beneficiary_2008' AS view_name,
+       (SELECT count(*) FROM stg_beneficiary_year WHERE snapshot_year = '2008') AS row_count
+UNION ALL SELECT 'stg_beneficiary_2009',
+       (SELECT count(*) FROM stg_beneficiary_year WHERE snapshot_year = '2009')
+UNION ALL SELECT 'stg_beneficiary_2010',
+       (SELECT count(*) FROM stg_beneficiary_year WHERE snapshot_year = '2010')
+UNION ALL SELECT 'stg_beneficiaries', (SELECT count(*) FROM stg_beneficiaries)
+UNION ALL SELECT 'stg_inpatient', (SELECT count(*) FROM stg_inpatient)
+UNION ALL SELECT 'stg_carrier_a', (SELECT count(*) FROM stg_carrier WHERE snapshot_batch = 'A')
+UNION ALL SELECT 'stg_carrier_b', (SELECT count(*) FROM stg_carrier WHERE snapshot_batch = 'B')
+UNION ALL SELECT 'stg_carrier', (SELECT count(*) FROM stg_carrier)"""
+
+REFRESH_CLAIMS_WAREHOUSE_SQL = STAGED_CTES + """
+, n AS (
+    SELECT attending_physician_npi AS npi FROM stg_inpatient
+    UNION SELECT operating_physician_npi FROM stg_inpatient
+    UNION SELECT provider_physician_npi FROM stg_carrier
+),
+checks AS (
+    SELECT (SELECT count(*) FROM (SELECT medical_claim_pk FROM fact
+                                  WHERE medical_claim_pk IS NOT NULL
+                                  GROUP BY 1 HAVING count(*) > 1)) > 0 AS f1,
+           (SELECT count(*) FROM fact WHERE medical_claim_pk IS NULL) > 0 AS f2,
+           (SELECT count(*) FROM fact
+            WHERE program_payment_amt < -10000.0 OR isnan(program_payment_amt)) > 0 AS f3
+)
+SELECT 'fct_medical_claims' AS table_name, (SELECT count(*) FROM fact) AS row_count,
+       (SELECT CAST(f1 AS BIGINT) + CAST(f2 AS BIGINT) + CAST(f3 AS BIGINT) FROM checks)
+           AS checks_failed
+UNION ALL SELECT 'dim_providers', (SELECT count(*) FROM n WHERE npi IS NOT NULL), 0
+UNION ALL SELECT 'dim_date', CAST(DATE '2010-12-31' - DATE '2008-01-01' AS BIGINT), 0"""
