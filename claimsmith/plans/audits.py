@@ -48,16 +48,14 @@ def fact_checks(fact: DataFrame) -> dict[str, DataFrame]:
 def check_fact_quality(fact: DataFrame) -> DataFrame:
     """One row per check: its number of failing rows and whether it passed.
 
-    The three failure counts are computed in one job as aggregates over a union of
-    tagged counts, so no check result passes through the driver.
+    The three failure counts are computed in one job as a union of three global
+    aggregates, so no check result passes through the driver.
     """
-    spark = fact.sparkSession
     counts = None
     for name, failing in fact_checks(fact).items():
         part = failing.agg(F.count(F.lit(1)).alias("failures")).select(
             F.lit(name).alias("check_name"), "failures")
         counts = part if counts is None else counts.unionByName(part)
-    del spark
     return counts.select("check_name", F.col("failures").cast("bigint"),
                          (F.col("failures") == 0).alias("passed"))
 

@@ -36,6 +36,13 @@ CARRIER_CHECKS = [
     ("line_alowd_chrg_amt_1", "amount"),
 ]
 
+# Checked fields and the claim-id column of each raw source.
+SOURCE_CHECKS = {
+    "beneficiary": (BENEFICIARY_CHECKS, None),
+    "inpatient": (INPATIENT_CHECKS, "clm_id"),
+    "carrier": (CARRIER_CHECKS, "clm_id"),
+}
+
 _VALIDATORS = {"date": is_valid_date, "amount": is_valid_amount, "integer": is_valid_integer}
 _REASONS = {"date": "bad_date", "amount": "bad_amount", "integer": "bad_integer"}
 

@@ -37,12 +37,23 @@ class Warehouse:
 
 
 def quarantine_bad_rows(models: ClaimsModels, wh: Warehouse) -> None:
-    """Store the untypable fields and the whole raw rows staging leaves out."""
-    write_table(models.bad_fields(), wh.path("quarantine", "bad_fields"))
+    """Store the raw rows staging leaves out, and a report of their untypable fields.
+
+    Each raw table is scanned once to store its rejected rows; the field report is
+    then derived from those stored rows, which are few, instead of rescanning.
+    """
+    spark = models.spark
+    reports = []
     for source, raw in (("beneficiary", models.beneficiary_raw),
                         ("inpatient", models.inpatient_raw),
                         ("carrier", models.carrier_raw)):
-        write_table(staging.rejected_rows(raw, source), wh.path("quarantine", f"{source}_rows"))
+        path = wh.path("quarantine", f"{source}_rows")
+        write_table(staging.rejected_rows(raw, source), path)
+        checks, claim = staging.SOURCE_CHECKS[source]
+        rejected = spark.read.schema(raw.schema).parquet(path)
+        reports.append(staging.bad_fields(rejected, source, checks, claim))
+    write_table(reports[0].unionByName(reports[1]).unionByName(reports[2]),
+                wh.path("quarantine", "bad_fields"))
 
 
 def write_fact(models: ClaimsModels, wh: Warehouse) -> None:
@@ -55,11 +66,21 @@ def read_fact(spark: SparkSession, wh: Warehouse) -> DataFrame:
 
 
 def run_fact_checks(spark: SparkSession, wh: Warehouse) -> DataFrame:
-    """Run the three checks on the written fact, storing failing rows and the summary."""
+    """Run the three checks on the written fact, storing failing rows and the summary.
+
+    Each check scans the stored fact once and writes its failing rows; the summary
+    counts those stored rows rather than evaluating the checks again.
+    """
     fact = read_fact(spark, wh)
+    counts = None
     for name, failing in audits.fact_checks(fact).items():
-        write_table(failing, wh.path("checks", name))
-    summary = audits.check_fact_quality(fact)
+        path = wh.path("checks", name)
+        write_table(failing, path)
+        part = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("failures")).select(
+            F.lit(name).alias("check_name"), "failures")
+        counts = part if counts is None else counts.unionByName(part)
+    summary = counts.select("check_name", F.col("failures").cast("bigint"),
+                            (F.col("failures") == 0).alias("passed"))
     write_table(summary, wh.path("checks", "summary"))
     return spark.read.parquet(wh.path("checks", "summary"))
 
