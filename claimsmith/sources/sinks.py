@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from claimsmith.functions import month_start
 from claimsmith.schemas import FACT_MONTH_COLUMN
 
-# Files written per month partition: the month's rows are spread over this many
-# hash buckets so that a busy month is written by several tasks, not one.
-FILES_PER_MONTH = 8
+# Upper bound on rows per written file, so a large task still writes files of
+# bounded size.
+MAX_ROWS_PER_FILE = 5_000_000
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
@@ -26,19 +26,21 @@ def with_claim_month(fact: DataFrame, date_col: str = "claims_start_date") -> Da
 
 
 def write_month_partitioned(fact: DataFrame, path: str, date_col: str = "claims_start_date",
-                            files_per_month: int = FILES_PER_MONTH,
-                            dynamic: bool = False) -> None:
+                            buckets: int | None = None, dynamic: bool = False) -> None:
     """Store the fact partitioned by month of ``date_col``.
 
-    Rows are shuffled on (month, hash bucket of the row) so each month is written
-    as a bounded number of files by as many tasks. ``dynamic`` replaces only the
-    months present in ``fact`` and leaves other months untouched; otherwise the
-    whole table is replaced.
+    Rows are shuffled on (month, hash bucket of the row) with as many buckets as the
+    session has shuffle partitions, so a busy month is written by many tasks rather
+    than one; adaptive execution coalesces the shuffle when the data is small, and
+    files are capped in rows. ``dynamic`` replaces only the months present in
+    ``fact`` and leaves other months untouched; otherwise the whole table is replaced.
     """
     df = fact if FACT_MONTH_COLUMN in fact.columns else with_claim_month(fact, date_col)
-    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_month))
+    n = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(n))
     out = df.repartition(F.col(FACT_MONTH_COLUMN), bucket)
-    writer = out.write.mode("overwrite").partitionBy(FACT_MONTH_COLUMN)
+    writer = (out.write.mode("overwrite").partitionBy(FACT_MONTH_COLUMN)
+              .option("maxRecordsPerFile", MAX_ROWS_PER_FILE))
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
