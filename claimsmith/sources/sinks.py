@@ -26,19 +26,17 @@ def with_claim_month(fact: DataFrame, date_col: str = "claims_start_date") -> Da
 
 
 def write_month_partitioned(fact: DataFrame, path: str, date_col: str = "claims_start_date",
-                            buckets: int | None = None, dynamic: bool = False) -> None:
+                            dynamic: bool = False) -> None:
     """Store the fact partitioned by month of ``date_col``.
 
-    Rows are shuffled on (month, hash bucket of the row) with as many buckets as the
-    session has shuffle partitions, so a busy month is written by many tasks rather
-    than one; adaptive execution coalesces the shuffle when the data is small, and
-    files are capped in rows. ``dynamic`` replaces only the months present in
-    ``fact`` and leaves other months untouched; otherwise the whole table is replaced.
+    Rows are rebalanced on the month: adaptive execution keeps a month in one task
+    while it is small and splits a large month into advisory-size chunks, so a busy
+    month is written by many tasks and small data gives few files. Files are also
+    capped in rows. ``dynamic`` replaces only the months present in ``fact`` and
+    leaves other months untouched; otherwise the whole table is replaced.
     """
     df = fact if FACT_MONTH_COLUMN in fact.columns else with_claim_month(fact, date_col)
-    n = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(n))
-    out = df.repartition(F.col(FACT_MONTH_COLUMN), bucket)
+    out = df.hint("rebalance", FACT_MONTH_COLUMN)
     writer = (out.write.mode("overwrite").partitionBy(FACT_MONTH_COLUMN)
               .option("maxRecordsPerFile", MAX_ROWS_PER_FILE))
     if dynamic:
