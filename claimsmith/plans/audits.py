@@ -272,3 +272,38 @@ def profile_raw_columns(tables: dict[str, DataFrame]) -> DataFrame:
         F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).cast("bigint")
         .alias("null_count"),
         F.count("value").cast("bigint").alias("distinct_count"))
+
+
+def repeated_raw_claim_rows(tables: dict[str, DataFrame]) -> DataFrame:
+    """Exact repeated raw claim rows per source, compared on every raw column.
+
+    One row per source: rows, distinct_rows, repeated_groups (distinct rows that occur
+    more than once) and extra_rows (rows beyond the first copy), which the fact keeps.
+    """
+    parts = []
+    for source, df in tables.items():
+        groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
+        parts.append(groups.agg(
+            F.sum("n").cast("bigint").alias("rows"),
+            F.count(F.lit(1)).cast("bigint").alias("distinct_rows"),
+            F.count(F.when(F.col("n") > 1, 1)).cast("bigint").alias("repeated_groups"))
+            .select(F.lit(source).alias("source"), "rows", "distinct_rows", "repeated_groups",
+                    (F.col("rows") - F.col("distinct_rows")).alias("extra_rows")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def fact_month_partition_profile(stored_fact: DataFrame) -> DataFrame:
+    """Rows, payment and data files per stored month partition of the fact.
+
+    ``stored_fact`` is the month-partitioned table as read back, with its month
+    column; file names come from the scan's file metadata, so no listing is needed.
+    """
+    return (stored_fact.select("claim_month", "program_payment_amt",
+                               F.col("_metadata.file_path").alias("_file"))
+            .groupBy("claim_month")
+            .agg(F.count(F.lit(1)).alias("row_count"),
+                 F.sum("program_payment_amt").alias("total_payment"),
+                 F.countDistinct("_file").alias("file_count")))

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) that states what each query returns.
+"""Expected results stated as SQL (DuckDB dialect), one statement per query.
 
 Written independently of the Spark code, over the raw tables registered as views
 under their own names (beneficiary_summary, inpatient_claims, carrier_claims,
@@ -645,3 +645,13 @@ SELECT 'fct_medical_claims' AS table_name, (SELECT count(*) FROM fact) AS row_co
            AS checks_failed
 UNION ALL SELECT 'dim_providers', (SELECT count(*) FROM n WHERE npi IS NOT NULL), 0
 UNION ALL SELECT 'dim_date', CAST(DATE '2010-12-31' - DATE '2008-01-01' AS BIGINT), 0"""
+
+REPEATED_RAW_CLAIM_ROWS_SQL = """
+WITH i AS (SELECT *, count(*) AS n FROM inpatient_claims GROUP BY ALL),
+     c AS (SELECT *, count(*) AS n FROM carrier_claims GROUP BY ALL)
+SELECT 'inpatient' AS source, CAST(sum(n) AS BIGINT) AS rows, count(*) AS distinct_rows,
+       count(*) FILTER (WHERE n > 1) AS repeated_groups,
+       CAST(sum(n) AS BIGINT) - count(*) AS extra_rows FROM i
+UNION ALL
+SELECT 'carrier', CAST(sum(n) AS BIGINT), count(*), count(*) FILTER (WHERE n > 1),
+       CAST(sum(n) AS BIGINT) - count(*) FROM c"""

@@ -430,3 +430,18 @@ def stream_land_archives(spark: SparkSession, root: str) -> DataFrame:
 def refresh_claims_warehouse(spark: SparkSession, root: str) -> DataFrame:
     """Land, register, stage, build the three gold tables and check the fact."""
     return warehouse.refresh(RawTables(spark, root), _warehouse(spark, "refresh"))
+
+
+def repeated_raw_claim_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Exact repeated raw claim rows per source, before staging."""
+    t = RawTables(spark, root)
+    return audits.repeated_raw_claim_rows({"inpatient": t.inpatient_claims,
+                                           "carrier": t.carrier_claims})
+
+
+def fact_month_partition_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Write the month-partitioned fact, then profile each stored month."""
+    m = _models(spark, root)
+    wh = _warehouse(spark, "month-profile")
+    warehouse.write_fact(m, wh)
+    return audits.fact_month_partition_profile(spark.read.parquet(wh.gold(warehouse.FACT_TABLE)))

@@ -131,3 +131,11 @@ def test_frequent_codes_cover_the_threshold(spark, sf001, models):
             assert code not in got
     for code, est in got.items():
         assert abs(est - exact[code]) <= 0.001 * n
+
+
+def test_month_profile_counts_the_stored_months(spark, sf001, models):
+    prof = {r.claim_month: r for r in q.fact_month_partition_profile(spark, sf001).collect()}
+    want = {r.m: r.n for r in models.fact.groupBy(F.trunc("claims_start_date", "month").alias("m"))
+            .agg(F.count(F.lit(1)).alias("n")).collect()}
+    assert {k: v.row_count for k, v in prof.items()} == want
+    assert all(v.file_count >= 1 for v in prof.values())
