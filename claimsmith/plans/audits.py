@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from claimsmith.functions import (
     amount_or_zero, integer_text, is_valid_amount, is_valid_integer, month_start, utc_date,
 )
+from claimsmith.operators.joins import join_unique
 from claimsmith.operators.quality import check_accepted_range, check_not_null, check_unique
 from claimsmith.operators.relational import filter_date_window, latest_per_key
 from claimsmith.plans.marts import FACT_WINDOW
@@ -71,19 +72,22 @@ def carrier_claims_in_both_files(carrier: DataFrame) -> DataFrame:
         "claim_id", "rows_a", "rows_b", (F.col("_versions") == 1).alias("same_content"))
 
 
-def claims_after_death(fact: DataFrame, patients: DataFrame) -> DataFrame:
+def claims_after_death(fact: DataFrame, patients: DataFrame,
+                       hot: DataFrame | None = None) -> DataFrame:
     """Fact claims starting after the patient's recorded death date."""
     dead = patients.where(F.col("death_date").isNotNull()).select("patient_id", "death_date")
-    j = fact.select("medical_claim_pk", "patient_id", "claims_start_date").join(
-        dead, "patient_id")
+    j = join_unique(fact.select("medical_claim_pk", "patient_id", "claims_start_date"), dead,
+                    "patient_id", "inner", hot=hot)
     return j.where(F.col("claims_start_date") > F.col("death_date")).select(
         "medical_claim_pk", "patient_id", "claims_start_date", "death_date",
         F.datediff("claims_start_date", "death_date").cast("bigint").alias("days_after_death"))
 
 
-def claims_without_patient(fact: DataFrame, patients: DataFrame) -> DataFrame:
+def claims_without_patient(fact: DataFrame, patients: DataFrame,
+                           hot: DataFrame | None = None) -> DataFrame:
     """Per category, fact claims whose patient has no usable snapshot."""
-    orphans = fact.join(patients.select("patient_id"), "patient_id", "left_anti")
+    orphans = join_unique(fact, patients.select("patient_id"), "patient_id", "left_anti",
+                          hot=hot)
     return orphans.groupBy("claim_category").agg(
         F.count(F.lit(1)).alias("orphan_rows"),
         F.countDistinct("patient_id").alias("orphan_patients"),
@@ -174,7 +178,8 @@ def snapshot_per_patient_year(beneficiary_years: DataFrame) -> DataFrame:
     return latest_per_key(beneficiary_years, ["patient_id", "snapshot_year"], [])
 
 
-def claims_with_snapshot_demographics(fact: DataFrame, beneficiary_years: DataFrame) -> DataFrame:
+def claims_with_snapshot_demographics(fact: DataFrame, beneficiary_years: DataFrame,
+                                      hot: DataFrame | None = None) -> DataFrame:
     """Each fact claim with state and gender from the snapshot of its own year."""
     snap = snapshot_per_patient_year(beneficiary_years).select(
         "patient_id", F.col("snapshot_year").alias("_year"),
@@ -183,7 +188,7 @@ def claims_with_snapshot_demographics(fact: DataFrame, beneficiary_years: DataFr
     f = fact.select("medical_claim_pk", "patient_id", "claims_start_date",
                     F.col("state_code").alias("latest_state_code"),
                     F.year("claims_start_date").cast("string").alias("_year"))
-    j = f.join(snap, ["patient_id", "_year"], "left")
+    j = join_unique(f, snap, ["patient_id", "_year"], "left", hot=hot, hot_on=["patient_id"])
     moved = F.coalesce(F.col("latest_state_code").isNotNull()
                        & F.col("snapshot_state_code").isNotNull()
                        & (F.col("latest_state_code") != F.col("snapshot_state_code")), F.lit(False))

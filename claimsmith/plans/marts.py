@@ -35,18 +35,21 @@ def conformed_claims(inpatient: DataFrame, carrier: DataFrame,
 
 def build_claims_fact(inpatient: DataFrame, carrier: DataFrame, patients: DataFrame,
                       lookup: DataFrame, window: tuple[str, str] = FACT_WINDOW,
-                      carry: list[str] | None = None) -> DataFrame:
+                      carry: list[str] | None = None,
+                      hot_patients: DataFrame | None = None) -> DataFrame:
     """Every claim in the window with key, demographics, diagnosis text, age and gross.
 
     ``inpatient`` and ``carrier`` are staged claims, ``patients`` the current row per
     patient and ``lookup`` the diagnosis codes. The window filter is pushed by
     Catalyst below the union into both claim scans; the lookup is broadcast after a
-    size check; patients join by key with adaptive skew splitting.
+    size check; patients are broadcast when counted small, else joined by key with
+    the claims of ``hot_patients`` (see :func:`~claimsmith.operators.joins.hot_keys`)
+    salted over several tasks.
     """
     claims = filter_date_window(conformed_claims(inpatient, carrier, carry),
                                 "claims_start_date", *window)
     demo = patients.select("patient_id", "birth_date", "gender", "state_code")
-    joined = join_unique(claims, demo, "patient_id")
+    joined = join_unique(claims, demo, "patient_id", hot=hot_patients)
     codes = lookup.select(F.col("icd9_code"),
                           F.col("description").alias("primary_diagnosis_description"))
     joined = join_lookup(joined, codes, "primary_diagnosis_code", "icd9_code")

@@ -8,6 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimsmith.operators.joins import ROWS_PER_TASK, hot_keys, key_counts
 from claimsmith.plans import marts, staging
 from claimsmith.sources.tables import RawTables
 
@@ -26,6 +27,7 @@ class ClaimsModels:
     carrier_raw: DataFrame
     lookup_raw: DataFrame
     carry: list[str] = field(default_factory=list)
+    rows_per_task: int = ROWS_PER_TASK
 
     @classmethod
     def from_tables(cls, tables: RawTables, carry: list[str] | None = None) -> "ClaimsModels":
@@ -61,10 +63,22 @@ class ClaimsModels:
     def lookup(self) -> DataFrame:
         return load_diagnosis_lookup(self.lookup_raw)
 
+    @cached_property
+    def hot_patients(self) -> DataFrame:
+        """Patients named on more claim rows than one join task should hold.
+
+        Counted from the raw patient-id column alone (a cheap columnar scan), before
+        staging; the few keys it returns drive the salted patient joins.
+        """
+        ids = (self.inpatient_raw.select(F.col("desynpuf_id").alias("patient_id"))
+               .unionByName(self.carrier_raw.select(F.col("desynpuf_id").alias("patient_id"))))
+        counts = key_counts(ids.where(F.col("patient_id").isNotNull()), ["patient_id"])
+        return hot_keys(counts, ["patient_id"], self.rows_per_task)
+
     @cached_property
     def fact(self) -> DataFrame:
         return marts.build_claims_fact(self.inpatient, self.carrier, self.patients, self.lookup,
-                                       carry=self.carry)
+                                       carry=self.carry, hot_patients=self.hot_patients)
 
     @cached_property
     def provider_dim(self) -> DataFrame:

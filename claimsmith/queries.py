@@ -242,12 +242,12 @@ def carrier_claims_in_both_files(spark: SparkSession, root: str) -> DataFrame:
 
 def claims_after_death(spark: SparkSession, root: str) -> DataFrame:
     m = _models(spark, root)
-    return audits.claims_after_death(m.fact, m.patients)
+    return audits.claims_after_death(m.fact, m.patients, m.hot_patients)
 
 
 def claims_without_patient(spark: SparkSession, root: str) -> DataFrame:
     m = _models(spark, root)
-    return audits.claims_without_patient(m.fact, m.patients)
+    return audits.claims_without_patient(m.fact, m.patients, m.hot_patients)
 
 
 def unmatched_diagnosis_codes(spark: SparkSession, root: str) -> DataFrame:
@@ -280,7 +280,8 @@ def late_landed_claims(spark: SparkSession, root: str, days: int = 365) -> DataF
 
 def claims_with_snapshot_demographics(spark: SparkSession, root: str) -> DataFrame:
     m = _models(spark, root)
-    return audits.claims_with_snapshot_demographics(m.fact, m.beneficiary_years)
+    return audits.claims_with_snapshot_demographics(m.fact, m.beneficiary_years,
+                                                    m.hot_patients)
 
 
 def beneficiary_state_changes(spark: SparkSession, root: str) -> DataFrame:
