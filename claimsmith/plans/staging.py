@@ -15,9 +15,7 @@ from claimsmith.functions import (
     is_valid_integer, parse_compact_date,
 )
 from claimsmith.operators.relational import latest_per_key, require_keys
-from claimsmith.schemas import (
-    STAGED_BENEFICIARY, STAGED_CARRIER, STAGED_INPATIENT,
-)
+from claimsmith.schemas import STAGED_BENEFICIARY
 
 # Fields whose text must be typable, per source, with the kind of value expected.
 BENEFICIARY_CHECKS = [("bene_birth_dt", "date"), ("bene_death_dt", "date")]
@@ -179,9 +177,3 @@ def stage_carrier_part(raw: DataFrame, batch: str = "A") -> DataFrame:
     """One carrier extract file (A or B) on its own, by the same rules."""
     return stage_carrier(raw.where(F.col("file_part") == F.lit(batch)))
 
-
-STAGED_COLUMNS = {
-    "beneficiary": STAGED_BENEFICIARY,
-    "inpatient": STAGED_INPATIENT,
-    "carrier": STAGED_CARRIER,
-}

@@ -36,26 +36,38 @@ class Warehouse:
         return self.path("gold", name)
 
 
-def quarantine_bad_rows(models: ClaimsModels, wh: Warehouse) -> None:
-    """Store the raw rows staging leaves out, and a report of their untypable fields.
+def quarantine_source(raw: DataFrame, source: str, wh: Warehouse) -> DataFrame:
+    """Store one source's rejected raw rows; returns the report of their bad fields.
 
-    Each raw table is scanned once to store its rejected rows; the field report is
-    then derived from those stored rows, which are few, instead of rescanning.
+    The raw table is scanned once; the field report is derived from the stored
+    rejected rows, which are few, instead of rescanning.
     """
-    spark = models.spark
-    reports = []
-    for source, raw in (("beneficiary", models.beneficiary_raw),
-                        ("inpatient", models.inpatient_raw),
-                        ("carrier", models.carrier_raw)):
-        path = wh.path("quarantine", f"{source}_rows")
-        write_table(staging.rejected_rows(raw, source), path)
-        checks, claim = staging.SOURCE_CHECKS[source]
-        rejected = spark.read.schema(raw.schema).parquet(path)
-        reports.append(staging.bad_fields(rejected, source, checks, claim))
+    spark = raw.sparkSession
+    path = wh.path("quarantine", f"{source}_rows")
+    write_table(staging.rejected_rows(raw, source), path)
+    checks, claim = staging.SOURCE_CHECKS[source]
+    rejected = spark.read.schema(raw.schema).parquet(path)
+    return staging.bad_fields(rejected, source, checks, claim)
+
+
+def quarantine_bad_rows(models: ClaimsModels, wh: Warehouse) -> None:
+    """Store the raw rows staging leaves out, and a report of their untypable fields."""
+    reports = [quarantine_source(raw, source, wh)
+               for source, raw in (("beneficiary", models.beneficiary_raw),
+                                   ("inpatient", models.inpatient_raw),
+                                   ("carrier", models.carrier_raw))]
     write_table(reports[0].unionByName(reports[1]).unionByName(reports[2]),
                 wh.path("quarantine", "bad_fields"))
 
 
+def stage_with_quarantine(raw: DataFrame, source: str, staged: DataFrame,
+                          wh: Warehouse) -> DataFrame:
+    """Quarantine a source's bad rows (and their field report), then return its staging."""
+    write_table(quarantine_source(raw, source, wh),
+                wh.path("quarantine", f"{source}_bad_fields"))
+    return staged
+
+
 def write_fact(models: ClaimsModels, wh: Warehouse) -> None:
     """Replace the whole month-partitioned fact."""
     write_month_partitioned(models.fact.select(*FACT_COLUMNS), wh.gold(FACT_TABLE))

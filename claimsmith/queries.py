@@ -27,8 +27,10 @@ def _warehouse(spark: SparkSession, name: str) -> warehouse.Warehouse:
 # Staging -------------------------------------------------------------------------------
 
 def stage_beneficiary_year(spark: SparkSession, root: str) -> DataFrame:
-    """Cleaned patient snapshots of every file year."""
-    return _models(spark, root).beneficiary_years
+    """Cleaned patient snapshots of every file year; bad rows are quarantined first."""
+    m = _models(spark, root)
+    return warehouse.stage_with_quarantine(m.beneficiary_raw, "beneficiary",
+                                           m.beneficiary_years, _warehouse(spark, "stage"))
 
 
 def stage_beneficiaries(spark: SparkSession, root: str) -> DataFrame:
@@ -37,13 +39,17 @@ def stage_beneficiaries(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stage_inpatient(spark: SparkSession, root: str) -> DataFrame:
-    """Cleaned and typed hospital claims."""
-    return _models(spark, root).inpatient
+    """Cleaned and typed hospital claims; bad rows are quarantined first."""
+    m = _models(spark, root)
+    return warehouse.stage_with_quarantine(m.inpatient_raw, "inpatient", m.inpatient,
+                                           _warehouse(spark, "stage"))
 
 
 def stage_carrier(spark: SparkSession, root: str) -> DataFrame:
-    """Cleaned physician claims of both files, line item 1."""
-    return _models(spark, root).carrier
+    """Cleaned physician claims of both files, line item 1; bad rows are quarantined first."""
+    m = _models(spark, root)
+    return warehouse.stage_with_quarantine(m.carrier_raw, "carrier", m.carrier,
+                                           _warehouse(spark, "stage"))
 
 
 def stage_carrier_part(spark: SparkSession, root: str, batch: str = "A") -> DataFrame:

@@ -79,24 +79,9 @@ FACT_COLUMNS = [
     "primary_diagnosis_description", "birth_date", "gender", "state_code",
 ]
 
-PROVIDER_DIM_COLUMNS = ["provider_key", "provider_npi"]
-
-DATE_DIM_COLUMNS = [
-    "date_actual", "year", "quarter", "month", "month_name", "day_of_week", "day_type",
-]
-
 # Storage-only column of the month-partitioned fact.
 FACT_MONTH_COLUMN = "claim_month"
 
-QUARANTINE_SCHEMA = T.StructType([
-    T.StructField("source", T.StringType()),
-    T.StructField("patient_id", T.StringType()),
-    T.StructField("claim_id", T.StringType()),
-    T.StructField("field", T.StringType()),
-    T.StructField("raw_value", T.StringType()),
-    T.StructField("reason", T.StringType()),
-])
-
 
 def all_string_schema(columns: list[str]) -> T.StructType:
     """Schema of a raw extract: every field is nullable text."""
