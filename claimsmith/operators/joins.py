@@ -80,17 +80,20 @@ def salted_join(left: DataFrame, right: DataFrame, on: list[str], how: str, hot:
 
 def join_unique(left: DataFrame, right: DataFrame, key: str | list[str], how: str = "left",
                 hot: DataFrame | None = None, hot_on: list[str] | None = None,
-                max_broadcast_rows: int | None = None) -> DataFrame:
+                max_broadcast_rows: int | None = None,
+                right_rows_at_most: int | None = None) -> DataFrame:
     """Join a table with one row per key (patients), keeping every left row.
 
-    The right side grows with the data, so its rows are counted first: within the
+    The right side grows with the data, so its rows are counted first (or bounded by
+    ``right_rows_at_most``, such as the raw row count it was reduced from): within the
     bound it is broadcast and the claims never move. Beyond it the join shuffles;
     with ``hot`` (from :func:`hot_keys`) the rows of hot keys are salted so one
     patient holding a large share of all claims is split over many tasks.
     """
     on = [key] if isinstance(key, str) else list(key)
     bound = UNIQUE_BROADCAST_MAX_ROWS if max_broadcast_rows is None else max_broadcast_rows
-    if right.count() <= bound:
+    rows = right_rows_at_most if right_rows_at_most is not None else right.count()
+    if rows <= bound:
         return left.join(F.broadcast(right), on, how)
     if hot is None:
         return left.join(right, on, how)

@@ -36,7 +36,8 @@ def conformed_claims(inpatient: DataFrame, carrier: DataFrame,
 def build_claims_fact(inpatient: DataFrame, carrier: DataFrame, patients: DataFrame,
                       lookup: DataFrame, window: tuple[str, str] = FACT_WINDOW,
                       carry: list[str] | None = None,
-                      hot_patients: DataFrame | None = None) -> DataFrame:
+                      hot_patients: DataFrame | None = None,
+                      patient_rows_at_most: int | None = None) -> DataFrame:
     """Every claim in the window with key, demographics, diagnosis text, age and gross.
 
     ``inpatient`` and ``carrier`` are staged claims, ``patients`` the current row per
@@ -49,7 +50,8 @@ def build_claims_fact(inpatient: DataFrame, carrier: DataFrame, patients: DataFr
     claims = filter_date_window(conformed_claims(inpatient, carrier, carry),
                                 "claims_start_date", *window)
     demo = patients.select("patient_id", "birth_date", "gender", "state_code")
-    joined = join_unique(claims, demo, "patient_id", hot=hot_patients)
+    joined = join_unique(claims, demo, "patient_id", hot=hot_patients,
+                         right_rows_at_most=patient_rows_at_most)
     codes = lookup.select(F.col("icd9_code"),
                           F.col("description").alias("primary_diagnosis_description"))
     joined = join_lookup(joined, codes, "primary_diagnosis_code", "icd9_code")

@@ -75,10 +75,17 @@ class ClaimsModels:
         counts = key_counts(ids.where(F.col("patient_id").isNotNull()), ["patient_id"])
         return hot_keys(counts, ["patient_id"], self.rows_per_task)
 
+    @cached_property
+    def patient_rows_at_most(self) -> int:
+        """Raw snapshot rows: an upper bound on current patients, counted without
+        reading any column data."""
+        return self.beneficiary_raw.count()
+
     @cached_property
     def fact(self) -> DataFrame:
         return marts.build_claims_fact(self.inpatient, self.carrier, self.patients, self.lookup,
-                                       carry=self.carry, hot_patients=self.hot_patients)
+                                       carry=self.carry, hot_patients=self.hot_patients,
+                                       patient_rows_at_most=self.patient_rows_at_most)
 
     @cached_property
     def provider_dim(self) -> DataFrame:
