@@ -149,7 +149,8 @@ def patient_annual_spend(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_patients_by_spend(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
-    return analytics.top_patients_by_spend(_models(spark, root).fact, k)
+    m = _models(spark, root)
+    return analytics.top_patients_by_spend(m.fact, k, m.patients)
 
 
 def running_patient_cost(spark: SparkSession, root: str) -> DataFrame:
