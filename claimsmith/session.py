@@ -7,15 +7,17 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on: adaptive execution with skew splitting (one hot
-# patient can hold a large share of all claims), UTC for landing timestamps and
-# no web UI.
+# Settings every job relies on: adaptive execution with skew splitting, UTC for
+# landing timestamps and no web UI. Python call-site capture is off: it costs
+# several JVM round trips per column expression while plans are built, and the
+# models build thousands of expressions.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
