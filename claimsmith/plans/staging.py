@@ -80,6 +80,23 @@ def validate_raw_claims(beneficiary: DataFrame, inpatient: DataFrame,
                                     "carrier", CARRIER_CHECKS, "clm_id")))
 
 
+def keep_clean(df: DataFrame, checks: list[tuple[str, str]], source: str,
+               on_bad: str = "drop") -> DataFrame:
+    """Rows whose checked fields can all be typed.
+
+    ``on_bad="drop"`` leaves the others out (they are quarantined separately);
+    ``on_bad="fail"`` makes the job fail on the first untypable row instead, as a
+    strict load gate.
+    """
+    clean = row_is_clean(checks)
+    if on_bad == "drop":
+        return df.where(clean)
+    if on_bad == "fail":
+        return df.where(F.when(clean, F.lit(True)).otherwise(
+            F.raise_error(F.lit(f"untypable field in raw {source} rows"))))
+    raise ValueError(f"on_bad must be 'drop' or 'fail', not {on_bad!r}")
+
+
 def rejected_rows(raw: DataFrame, source: str) -> DataFrame:
     """The whole raw rows that staging leaves out because a field cannot be typed."""
     checks, keys = {
@@ -91,9 +108,9 @@ def rejected_rows(raw: DataFrame, source: str) -> DataFrame:
 
 
 def stage_beneficiary_year(raw: DataFrame, year: str | int | None = None,
-                           keep: list[str] | None = None) -> DataFrame:
+                           keep: list[str] | None = None, on_bad: str = "drop") -> DataFrame:
     """Clean yearly patient snapshots; all file years unless one is given."""
-    df = require_keys(raw, "desynpuf_id").where(row_is_clean(BENEFICIARY_CHECKS))
+    df = keep_clean(require_keys(raw, "desynpuf_id"), BENEFICIARY_CHECKS, "beneficiary", on_bad)
     if year is not None:
         df = df.where(F.col("file_year") == F.lit(str(year)))
     return df.select(
@@ -117,9 +134,11 @@ def stage_beneficiaries(staged_years: DataFrame) -> DataFrame:
                           ["snapshot_year"])
 
 
-def stage_inpatient(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def stage_inpatient(raw: DataFrame, keep: list[str] | None = None,
+                    on_bad: str = "drop") -> DataFrame:
     """Clean and type hospital claims, with patient cost and reported stay length."""
-    df = require_keys(raw, "desynpuf_id", "clm_id").where(row_is_clean(INPATIENT_CHECKS))
+    df = keep_clean(require_keys(raw, "desynpuf_id", "clm_id"), INPATIENT_CHECKS, "inpatient",
+                    on_bad)
     deductible = amount_or_zero("nch_bene_ip_ddctbl_amt")
     coinsurance = amount_or_zero("nch_bene_pta_coinsrnc_lblty_am")
     blood = amount_or_zero("nch_bene_blood_ddctbl_lblty_am")
@@ -148,9 +167,10 @@ def stage_inpatient(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
     )
 
 
-def stage_carrier(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def stage_carrier(raw: DataFrame, keep: list[str] | None = None,
+                  on_bad: str = "drop") -> DataFrame:
     """Clean and type physician claims from both files, reading line item 1 only."""
-    df = require_keys(raw, "desynpuf_id", "clm_id").where(row_is_clean(CARRIER_CHECKS))
+    df = keep_clean(require_keys(raw, "desynpuf_id", "clm_id"), CARRIER_CHECKS, "carrier", on_bad)
     deductible = amount_or_zero("line_bene_ptb_ddctbl_amt_1")
     coinsurance = amount_or_zero("line_coinsrnc_amt_1")
     return df.select(

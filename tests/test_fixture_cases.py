@@ -186,3 +186,12 @@ def test_rows_without_ids_are_dropped_silently(spark):
     assert m.inpatient.where(F.col("claim_id").isNull()).count() == 0
     assert m.beneficiary_years.where(F.col("patient_id").isNull()).count() == 0
     assert m.bad_fields().count() == 0
+
+
+def test_strict_staging_fails_on_a_bad_field(spark):
+    row = list(INP_ROWS[0])
+    row[INP_COLS.index("clm_pmt_amt")] = "abc"
+    m = build_models(spark, inp=[tuple(row)] + INP_ROWS[1:])
+    with pytest.raises(Exception, match="untypable field"):
+        staging.stage_inpatient(m.inpatient_raw, on_bad="fail").collect()
+    assert staging.stage_inpatient(build_models(spark).inpatient_raw, on_bad="fail").count() == 4
