@@ -102,8 +102,14 @@ def test_streams_end_at_the_batch_answers(spark, odd_dir, scratch):
     assert spark.read.parquet(f"{scratch}/quarantine").count() == m.bad_fields().where(
         F.col("source") != "beneficiary").count()
 
-    stream_spend_by_state(streams("state"), f"{scratch}/state", f"{scratch}/ck_state")
+    state = streams("state")
+    stream_spend_by_state(state, f"{scratch}/state", f"{scratch}/ck_state")
+    _same(spark.read.parquet(f"{scratch}/state"), analytics.spend_by_state(m.fact))
+    stream_spend_by_state(state, f"{scratch}/state", f"{scratch}/ck_state")
     _same(spark.read.parquet(f"{scratch}/state"), analytics.spend_by_state(m.fact))
 
-    stream_patient_cost_trend(streams("trend"), f"{scratch}/trend", f"{scratch}/ck_trend")
+    trend = streams("trend")
+    stream_patient_cost_trend(trend, f"{scratch}/trend", f"{scratch}/ck_trend")
+    _same(read_cost_trend(spark, f"{scratch}/trend"), analytics.patient_cost_trend(m.fact))
+    stream_patient_cost_trend(trend, f"{scratch}/trend", f"{scratch}/ck_trend")
     _same(read_cost_trend(spark, f"{scratch}/trend"), analytics.patient_cost_trend(m.fact))
