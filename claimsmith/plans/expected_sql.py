@@ -655,3 +655,8 @@ SELECT 'inpatient' AS source, CAST(sum(n) AS BIGINT) AS rows, count(*) AS distin
 UNION ALL
 SELECT 'carrier', CAST(sum(n) AS BIGINT), count(*), count(*) FILTER (WHERE n > 1),
        CAST(sum(n) AS BIGINT) - count(*) FROM c"""
+
+FREQUENT_DIAGNOSIS_CODES_SQL = STAGED_CTES + """
+SELECT primary_diagnosis_code, count(*) AS approx_rows FROM fact
+WHERE primary_diagnosis_code IS NOT NULL GROUP BY 1
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM fact)"""
