@@ -125,106 +125,131 @@ def publish_silver_views(spark: SparkSession, root: str) -> DataFrame:
 # Dashboard and analysis queries over the fact --------------------------------------------
 
 def spend_by_state(spark: SparkSession, root: str) -> DataFrame:
+    """Where the money goes: programme payment and claim count per patient state."""
     return analytics.spend_by_state(_models(spark, root).fact)
 
 
 def avg_payment_by_diagnosis(spark: SparkSession, root: str) -> DataFrame:
+    """Average programme payment per diagnosis code and its description."""
     return analytics.avg_payment_by_diagnosis(_models(spark, root).fact)
 
 
 def patient_cost_trend(spark: SparkSession, root: str, grain: str = "month") -> DataFrame:
+    """Patient out-of-pocket cost per month (or quarter, year) of claim start."""
     return analytics.patient_cost_trend(_models(spark, root).fact, grain)
 
 
 def cost_by_age(spark: SparkSession, root: str) -> DataFrame:
+    """Claim count and patient cost per age at claim, with the largest cost."""
     return analytics.cost_by_age(_models(spark, root).fact)
 
 
 def top_diagnoses(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The k diagnosis groups with the highest average payment."""
     return analytics.top_diagnoses(_models(spark, root).fact, k)
 
 
 def patient_annual_spend(spark: SparkSession, root: str) -> DataFrame:
+    """Claims, payment, own cost and gross amount per patient and year."""
     return analytics.patient_annual_spend(_models(spark, root).fact)
 
 
 def top_patients_by_spend(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
+    """The k patients with the largest gross claim amount."""
     m = _models(spark, root)
     return analytics.top_patients_by_spend(m.fact, k, m.patients)
 
 
 def running_patient_cost(spark: SparkSession, root: str) -> DataFrame:
+    """Each patient's cumulative out-of-pocket cost by claim start day."""
     return analytics.running_patient_cost(_models(spark, root).fact)
 
 
 def state_month_over_month(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly payment per state with the change from the month before."""
     return analytics.state_month_over_month(_models(spark, root).fact)
 
 
 def spend_rollup_state_year_category(spark: SparkSession, root: str) -> DataFrame:
+    """Payment totals by state, year and category, with subtotals."""
     return analytics.spend_rollup_state_year_category(_models(spark, root).fact)
 
 
 def cost_by_age_band(spark: SparkSession, root: str) -> DataFrame:
+    """Patient cost and payment per five-year age band."""
     return analytics.cost_by_age_band(_models(spark, root).fact)
 
 
 def monthly_spend_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly payment and gross amount for inpatient and carrier claims."""
     return analytics.monthly_spend_by_category(_models(spark, root).fact)
 
 
 def spend_by_gender(spark: SparkSession, root: str) -> DataFrame:
+    """Claims, distinct patients, payment and patient cost per gender."""
     return analytics.spend_by_gender(_models(spark, root).fact)
 
 
 def claims_per_patient_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """How many patients have each number of fact rows."""
     return analytics.claims_per_patient_histogram(_models(spark, root).fact)
 
 
 def approx_patients_by_state(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct patients per state, from mergeable sketches."""
     return analytics.approx_patients_by_state(_models(spark, root).fact)
 
 
 def approx_monthly_active_patients(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct patients with a claim starting each month."""
     return analytics.approx_monthly_active_patients(_models(spark, root).fact)
 
 
 def approx_payment_quantiles_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate payment quantiles per category and year."""
     return analytics.approx_payment_quantiles_by_category(_models(spark, root).fact)
 
 
 def approx_cost_quantiles_by_age_band(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate patient-cost quantiles per age band."""
     return analytics.approx_cost_quantiles_by_age_band(_models(spark, root).fact)
 
 
 def frequent_diagnosis_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Diagnosis codes carrying at least one percent of fact rows."""
     return analytics.frequent_diagnosis_codes(_models(spark, root).fact)
 
 
 # Staged-claims analyses -------------------------------------------------------------------
 
 def inpatient_cost_by_drg(spark: SparkSession, root: str) -> DataFrame:
+    """Hospital payment and stay length per diagnosis-related group."""
     return analytics.inpatient_cost_by_drg(_models(spark, root).inpatient)
 
 
 def length_of_stay_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Hospital claim rows and payment per reported stay length."""
     return analytics.length_of_stay_distribution(_models(spark, root).inpatient)
 
 
 def third_party_payments(spark: SparkSession, root: str) -> DataFrame:
+    """Other payers' payments per claim category, which gross leaves out."""
     m = _models(spark, root)
     return analytics.third_party_payments(m.inpatient, m.carrier)
 
 
 def carrier_procedure_charges(spark: SparkSession, root: str) -> DataFrame:
+    """Allowed charge against payment per procedure, over all line items."""
     return analytics.carrier_procedure_charges(carrier_line_items(spark, root))
 
 
 def carrier_line_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Carrier payment per line number, including lines the fact ignores."""
     return analytics.carrier_line_coverage(carrier_line_items(spark, root))
 
 
 def provider_claim_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Claim rows, patients and payment per physician NPI and role."""
     m = _models(spark, root)
     return analytics.provider_claim_activity(m.inpatient, m.carrier)
 
@@ -232,66 +257,80 @@ def provider_claim_activity(spark: SparkSession, root: str) -> DataFrame:
 # Checks and investigations ----------------------------------------------------------------
 
 def check_unique_claim_key(spark: SparkSession, root: str) -> DataFrame:
+    """Fact keys that occur more than once."""
     return audits.check_unique_claim_key(_models(spark, root).fact)
 
 
 def check_claim_key_not_null(spark: SparkSession, root: str) -> DataFrame:
+    """Fact rows whose key is NULL."""
     return audits.check_claim_key_not_null(_models(spark, root).fact)
 
 
 def check_payment_range(spark: SparkSession, root: str, min_value: float = -10000.0) -> DataFrame:
+    """Fact rows paid below the accepted minimum, or NaN."""
     return audits.check_payment_range(_models(spark, root).fact, min_value)
 
 
 def carrier_claims_in_both_files(spark: SparkSession, root: str) -> DataFrame:
+    """Carrier claims delivered in both extract files."""
     return audits.carrier_claims_in_both_files(_models(spark, root).carrier)
 
 
 def claims_after_death(spark: SparkSession, root: str) -> DataFrame:
+    """Fact claims starting after the patient's recorded death date."""
     m = _models(spark, root)
     return audits.claims_after_death(m.fact, m.patients, m.hot_patients)
 
 
 def claims_without_patient(spark: SparkSession, root: str) -> DataFrame:
+    """Fact claims per category whose patient has no usable snapshot."""
     m = _models(spark, root)
     return audits.claims_without_patient(m.fact, m.patients, m.hot_patients)
 
 
 def unmatched_diagnosis_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Fact diagnosis codes the lookup gives no description."""
     return audits.unmatched_diagnosis_codes(_models(spark, root).fact)
 
 
 def lookup_code_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """Lookup codes listed more than once, which multiply fact rows."""
     return audits.lookup_code_repeats(_models(spark, root).lookup)
 
 
 def reconcile_fact_with_staging(spark: SparkSession, root: str) -> DataFrame:
+    """Fact against staged rows and payment per category in the window."""
     m = _models(spark, root)
     return audits.reconcile_fact_with_staging(m.inpatient, m.carrier, m.fact)
 
 
 def fact_dates_missing_from_calendar(spark: SparkSession, root: str) -> DataFrame:
+    """Fact start dates with no row in the date dimension."""
     m = _models(spark, root)
     return audits.fact_dates_missing_from_calendar(m.fact, m.date_dim())
 
 
 def claim_dates_out_of_order(spark: SparkSession, root: str) -> DataFrame:
+    """Staged claims whose dates contradict each other."""
     m = _models(spark, root)
     return audits.claim_dates_out_of_order(m.inpatient, m.carrier)
 
 
 def late_landed_claims(spark: SparkSession, root: str, days: int = 365) -> DataFrame:
+    """Claims landing long after service, per category and landing month."""
     m = _models(spark, root, carry=["landed_at"])
     return audits.late_landed_claims(m.inpatient, m.carrier, days)
 
 
 def claims_with_snapshot_demographics(spark: SparkSession, root: str) -> DataFrame:
+    """Each fact claim with the state and gender of its own year."""
     m = _models(spark, root)
     return audits.claims_with_snapshot_demographics(m.fact, m.beneficiary_years,
                                                     m.hot_patients)
 
 
 def beneficiary_state_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Patients whose state changes between consecutive snapshot years."""
     return audits.beneficiary_state_changes(_models(spark, root).beneficiary_years)
 
 
