@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from claimsmith.plans import analytics, audits, staging
 from claimsmith.plans.models import ClaimsModels
 from claimsmith.schemas import FACT_COLUMNS
+from claimsmith.sources.tables import RawTables
 from claimsmith.sources.sinks import (
     read_month_partitioned, write_month_partitioned, write_table,
 )
@@ -181,7 +182,7 @@ def publish_silver_views(models: ClaimsModels, namespace: str = "silver") -> Dat
     return counts
 
 
-def refresh(tables, wh: Warehouse, database: str = "bronze") -> DataFrame:
+def refresh(tables: RawTables, wh: Warehouse, database: str = "bronze") -> DataFrame:
     """The whole refresh; one row per gold table with its rows and failing checks.
 
     Lands new archives into the bronze store (finished objects are never landed

@@ -156,7 +156,9 @@ def stream_land_archives(spark: SparkSession, archives: DataFrame, landed_object
 
     Every batch sees what earlier batches landed through the store's landing log, so
     no (dataset, period) lands twice however the stream is split; a replayed batch
-    is recognised by its batch id in the log and skipped.
+    is recognised by its batch id in the log and skipped. Files are taken in arrival
+    order, and within a batch archives are ordered by ``modified_at``; deliveries are
+    expected to arrive in that order, as a landing zone receives them.
     """
     from claimsmith.sources import archives as arc
 
