@@ -39,6 +39,19 @@ class ClaimsModels:
                  carry: list[str] | None = None) -> "ClaimsModels":
         return cls.from_tables(RawTables(spark, root), carry)
 
+    def with_staged(self, beneficiary_years: DataFrame, inpatient: DataFrame,
+                    carrier: DataFrame) -> "ClaimsModels":
+        """The same models, built on already-staged (for example stored) tables.
+
+        Raw tables still serve the cheap checks (hot patients, row bounds); every
+        model above staging reads the given tables instead of re-typing raw rows.
+        """
+        other = ClaimsModels(self.beneficiary_raw, self.inpatient_raw, self.carrier_raw,
+                             self.lookup_raw, list(self.carry), self.rows_per_task)
+        other.__dict__.update(beneficiary_years=beneficiary_years, inpatient=inpatient,
+                              carrier=carrier)
+        return other
+
     @property
     def spark(self) -> SparkSession:
         return self.inpatient_raw.sparkSession

@@ -150,8 +150,8 @@ def publish_dashboard_extracts(spark: SparkSession, wh: Warehouse) -> DataFrame:
     return counts
 
 
-# Staged views of the silver namespace and the models behind them.
 def silver_views(models: ClaimsModels) -> dict[str, DataFrame]:
+    """Every staged model by its view name, staged from the raw tables."""
     raw_b, raw_c = models.beneficiary_raw, models.carrier_raw
     return {
         "stg_beneficiary_2008": staging.stage_beneficiary_year(raw_b, 2008),
@@ -171,12 +171,49 @@ def publish_silver_views(models: ClaimsModels, namespace: str = "silver") -> Dat
     Views are session-scoped (the raw inputs are DataFrames, not catalog tables) and
     are named ``{namespace}_{view}``; the result counts each view's rows.
     """
+    return publish_views(silver_views(models), namespace)
+
+
+def store_silver(models: ClaimsModels, wh: Warehouse) -> ClaimsModels:
+    """Stage the raw tables once into stored silver tables; models built on them.
+
+    Typing and validating raw rows is the costly per-row work, so it runs once per
+    refresh; the views, the fact and the provider dimension then read the stored
+    silver tables.
+    """
     spark = models.spark
+    staged = {"stg_beneficiary_year": models.beneficiary_years,
+              "stg_inpatient": models.inpatient, "stg_carrier": models.carrier}
+    for name, df in staged.items():
+        write_table(df, wh.path("silver", name))
+    read = {name: spark.read.parquet(wh.path("silver", name)) for name in staged}
+    return models.with_staged(read["stg_beneficiary_year"], read["stg_inpatient"],
+                              read["stg_carrier"])
+
+
+def silver_views_from(models: ClaimsModels) -> dict[str, DataFrame]:
+    """The published views over staged models (stored or not)."""
+    years, carrier = models.beneficiary_years, models.carrier
+    part = F.col("snapshot_batch")
+    return {
+        "stg_beneficiary_2008": years.where(F.col("snapshot_year") == "2008"),
+        "stg_beneficiary_2009": years.where(F.col("snapshot_year") == "2009"),
+        "stg_beneficiary_2010": years.where(F.col("snapshot_year") == "2010"),
+        "stg_beneficiaries": models.patients,
+        "stg_inpatient": models.inpatient,
+        "stg_carrier_a": carrier.where(part == "A"),
+        "stg_carrier_b": carrier.where(part == "B"),
+        "stg_carrier": carrier,
+    }
+
+
+def publish_views(views: dict[str, DataFrame], namespace: str = "silver") -> DataFrame:
+    """Create or replace the given views as ``{namespace}_{name}``; their row counts."""
     counts = None
-    for name, df in silver_views(models).items():
+    for name, df in views.items():
         view = f"{namespace}_{name}"
         df.createOrReplaceTempView(view)
-        part = spark.table(view).agg(F.count(F.lit(1)).alias("row_count")).select(
+        part = df.sparkSession.table(view).agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("view_name"), "row_count")
         counts = part if counts is None else counts.unionByName(part)
     return counts
@@ -186,17 +223,19 @@ def refresh(tables: RawTables, wh: Warehouse, database: str = "bronze") -> DataF
     """The whole refresh; one row per gold table with its rows and failing checks.
 
     Lands new archives into the bronze store (finished objects are never landed
-    again, so a rerun lands nothing), registers missing raw tables, publishes the
-    silver views, quarantines bad raw rows, writes the fact (month-partitioned) and
-    both dimensions, then checks the written fact.
+    again, so a rerun lands nothing), registers missing raw tables, quarantines bad
+    raw rows, stages once into stored silver tables and publishes views over them,
+    writes the fact (month-partitioned) and both dimensions from silver, then
+    checks the written fact.
     """
     from claimsmith.sources import archives
     spark = tables.spark
     archives.land_archives(spark, tables.landing_files, tables.landed_objects, wh.bronze)
     archives.register_bronze_tables(spark, wh.bronze, tables.landed_objects, database)
-    models = ClaimsModels.from_tables(tables)
-    publish_silver_views(models)
-    quarantine_bad_rows(models, wh)
+    raw_models = ClaimsModels.from_tables(tables)
+    quarantine_bad_rows(raw_models, wh)
+    models = store_silver(raw_models, wh)
+    publish_views(silver_views_from(models))
     write_fact(models, wh)
     build_provider_dim(models, wh)
     build_date_dim(models, wh)
