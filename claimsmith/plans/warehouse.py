@@ -150,21 +150,6 @@ def publish_dashboard_extracts(spark: SparkSession, wh: Warehouse) -> DataFrame:
     return counts
 
 
-def silver_views(models: ClaimsModels) -> dict[str, DataFrame]:
-    """Every staged model by its view name, staged from the raw tables."""
-    raw_b, raw_c = models.beneficiary_raw, models.carrier_raw
-    return {
-        "stg_beneficiary_2008": staging.stage_beneficiary_year(raw_b, 2008),
-        "stg_beneficiary_2009": staging.stage_beneficiary_year(raw_b, 2009),
-        "stg_beneficiary_2010": staging.stage_beneficiary_year(raw_b, 2010),
-        "stg_beneficiaries": models.patients,
-        "stg_inpatient": models.inpatient,
-        "stg_carrier_a": staging.stage_carrier_part(raw_c, "A"),
-        "stg_carrier_b": staging.stage_carrier_part(raw_c, "B"),
-        "stg_carrier": models.carrier,
-    }
-
-
 def publish_silver_views(models: ClaimsModels, namespace: str = "silver") -> DataFrame:
     """Create or replace every staged model as a view in the silver namespace.
 
@@ -191,7 +176,7 @@ def store_silver(models: ClaimsModels, wh: Warehouse) -> ClaimsModels:
                               read["stg_carrier"])
 
 
-def silver_views_from(models: ClaimsModels) -> dict[str, DataFrame]:
+def silver_views(models: ClaimsModels) -> dict[str, DataFrame]:
     """The published views over staged models (stored or not)."""
     years, carrier = models.beneficiary_years, models.carrier
     part = F.col("snapshot_batch")
@@ -235,7 +220,7 @@ def refresh(tables: RawTables, wh: Warehouse, database: str = "bronze") -> DataF
     raw_models = ClaimsModels.from_tables(tables)
     quarantine_bad_rows(raw_models, wh)
     models = store_silver(raw_models, wh)
-    publish_views(silver_views_from(models))
+    publish_views(silver_views(models))
     write_fact(models, wh)
     build_provider_dim(models, wh)
     build_date_dim(models, wh)
