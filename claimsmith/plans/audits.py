@@ -9,7 +9,9 @@ from claimsmith.functions import (
     amount_or_zero, integer_text, is_valid_amount, is_valid_integer, month_start, utc_date,
 )
 from claimsmith.operators.joins import join_unique
-from claimsmith.operators.quality import check_accepted_range, check_not_null, check_unique
+from claimsmith.operators.quality import (
+    check_accepted_range, check_not_null, check_unique, outside_range,
+)
 from claimsmith.operators.relational import filter_date_window, latest_per_key
 from claimsmith.plans.marts import FACT_WINDOW
 from claimsmith.schemas import CARRIER_LINE_FIELDS, CARRIER_LINES, STAGED_CARRIER
@@ -46,6 +48,20 @@ def fact_checks(fact: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+def row_check_failures(fact: DataFrame, min_value: float = PAYMENT_MIN) -> DataFrame:
+    """Fact rows failing the row-level checks (NULL key, payment out of range).
+
+    Both checks are filters, so one scan finds them; a row failing both appears
+    once per failed check, tagged with ``check_name``.
+    """
+    failed = F.array(
+        F.when(F.col("medical_claim_pk").isNull(), F.lit("not_null_medical_claim_pk")),
+        F.when(outside_range("program_payment_amt", min_value),
+               F.lit("accepted_range_program_payment_amt")))
+    return fact.select("*", F.explode(F.filter(failed, lambda c: c.isNotNull()))
+                       .alias("check_name"))
+
+
 def check_fact_quality(fact: DataFrame) -> DataFrame:
     """One row per check: its number of failing rows and whether it passed.
 

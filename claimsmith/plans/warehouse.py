@@ -81,19 +81,25 @@ def read_fact(spark: SparkSession, wh: Warehouse) -> DataFrame:
 def run_fact_checks(spark: SparkSession, wh: Warehouse) -> DataFrame:
     """Run the three checks on the written fact, storing failing rows and the summary.
 
-    Each check scans the stored fact once and writes its failing rows; the summary
-    counts those stored rows rather than evaluating the checks again.
+    The stored fact is scanned twice: once for repeated keys (an aggregate) and
+    once for the row-level checks together (NULL key, payment out of range), whose
+    failing rows go to one table partitioned by check name. The summary counts the
+    stored failing rows.
     """
     fact = read_fact(spark, wh)
-    counts = None
-    for name, failing in audits.fact_checks(fact).items():
-        path = wh.path("checks", name)
-        write_table(failing, path)
-        part = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("failures")).select(
-            F.lit(name).alias("check_name"), "failures")
-        counts = part if counts is None else counts.unionByName(part)
-    summary = counts.select("check_name", F.col("failures").cast("bigint"),
-                            (F.col("failures") == 0).alias("passed"))
+    unique_path = wh.path("checks", "unique_medical_claim_pk")
+    rows_path = wh.path("checks", "row_failures")
+    write_table(audits.check_unique_claim_key(fact), unique_path)
+    audits.row_check_failures(fact).write.mode("overwrite").partitionBy("check_name") \
+        .parquet(rows_path)
+    failing = (spark.read.parquet(unique_path).select(F.lit("unique_medical_claim_pk")
+                                                      .alias("check_name"))
+               .unionByName(spark.read.parquet(rows_path).select("check_name")))
+    counts = failing.groupBy("check_name").agg(F.count(F.lit(1)).alias("failures"))
+    names = spark.createDataFrame([(n,) for n in audits.CHECK_NAMES], "check_name string")
+    summary = names.join(counts, "check_name", "left").select(
+        "check_name", F.coalesce(F.col("failures"), F.lit(0)).cast("bigint").alias("failures"),
+        (F.coalesce(F.col("failures"), F.lit(0)) == 0).alias("passed"))
     write_table(summary, wh.path("checks", "summary"))
     return spark.read.parquet(wh.path("checks", "summary"))
 

@@ -195,3 +195,24 @@ def test_strict_staging_fails_on_a_bad_field(spark):
     with pytest.raises(Exception, match="untypable field"):
         staging.stage_inpatient(m.inpatient_raw, on_bad="fail").collect()
     assert staging.stage_inpatient(build_models(spark).inpatient_raw, on_bad="fail").count() == 4
+
+
+def test_row_checks_share_one_scan_and_tag_each_failure(spark):
+    inp = [INP_ROWS[0][:13] + ("NaN",) + INP_ROWS[0][14:]] + INP_ROWS[1:]
+    fact = build_models(spark, inp=inp).fact.withColumn(
+        "medical_claim_pk", F.when((F.col("claim_id") == "100") & (F.col("segment") == "1")
+                                   & (F.col("claim_category") == "Inpatient"), None)
+        .otherwise(F.col("medical_claim_pk")))
+    tags = sorted(r.check_name for r in audits.row_check_failures(fact).collect())
+    assert tags == ["accepted_range_program_payment_amt", "not_null_medical_claim_pk"]
+
+
+def test_checks_on_the_stored_fact(spark, scratch):
+    from claimsmith.plans import warehouse
+    m = build_models(spark, car=CAR_ROWS + [CAR_ROWS[1][:-1] + ("B",)])
+    wh = warehouse.Warehouse(scratch)
+    summary = {r.check_name: (r.failures, r.passed)
+               for r in warehouse.check_fact_quality_on_store(m, wh).collect()}
+    assert summary == {"unique_medical_claim_pk": (1, False),
+                       "not_null_medical_claim_pk": (0, True),
+                       "accepted_range_program_payment_amt": (0, True)}
