@@ -89,12 +89,15 @@ def run_fact_checks(spark: SparkSession, wh: Warehouse) -> DataFrame:
     fact = read_fact(spark, wh)
     unique_path = wh.path("checks", "unique_medical_claim_pk")
     rows_path = wh.path("checks", "row_failures")
-    write_table(audits.check_unique_claim_key(fact), unique_path)
-    audits.row_check_failures(fact).write.mode("overwrite").partitionBy("check_name") \
-        .parquet(rows_path)
-    failing = (spark.read.parquet(unique_path).select(F.lit("unique_medical_claim_pk")
-                                                      .alias("check_name"))
-               .unionByName(spark.read.parquet(rows_path).select("check_name")))
+    unique = audits.check_unique_claim_key(fact)
+    rows = audits.row_check_failures(fact)
+    write_table(unique, unique_path)
+    rows.write.mode("overwrite").partitionBy("check_name").parquet(rows_path)
+    # A clean fact leaves no data files in the partitioned table, so read by schema.
+    failing = (spark.read.schema(unique.schema).parquet(unique_path)
+               .select(F.lit("unique_medical_claim_pk").alias("check_name"))
+               .unionByName(spark.read.schema(rows.schema).parquet(rows_path)
+                            .select("check_name")))
     counts = failing.groupBy("check_name").agg(F.count(F.lit(1)).alias("failures"))
     names = spark.createDataFrame([(n,) for n in audits.CHECK_NAMES], "check_name string")
     summary = names.join(counts, "check_name", "left").select(
@@ -234,7 +237,7 @@ def refresh(tables: RawTables, wh: Warehouse, database: str = "bronze") -> DataF
     failed = checks.agg(F.count(F.when(~F.col("passed"), 1)).cast("bigint").alias("checks_failed"))
     parts = []
     for name in (FACT_TABLE, PROVIDER_TABLE, DATE_TABLE):
-        stored = spark.read.parquet(wh.gold(name))
+        stored = read_fact(spark, wh) if name == FACT_TABLE else spark.read.parquet(wh.gold(name))
         parts.append(stored.agg(F.count(F.lit(1)).alias("row_count"))
                      .select(F.lit(name).alias("table_name"), "row_count"))
     counts = parts[0].unionByName(parts[1]).unionByName(parts[2])

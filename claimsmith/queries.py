@@ -437,7 +437,9 @@ def stream_claims_fact(spark: SparkSession, root: str) -> DataFrame:
     fact_path = wh.gold(warehouse.FACT_TABLE)
     claims.stream_claims_fact(_claim_streams(spark, root), fact_path,
                               wh.path("quarantine", "bad_fields"), wh.path("checkpoints", "fact"))
-    return spark.read.parquet(fact_path).select(*FACT_COLUMNS)
+    from claimsmith.schemas import STORED_FACT_SCHEMA
+    from claimsmith.sources.sinks import read_stored
+    return read_stored(spark, fact_path, STORED_FACT_SCHEMA).select(*FACT_COLUMNS)
 
 
 def stream_spend_by_state(spark: SparkSession, root: str) -> DataFrame:
@@ -491,4 +493,7 @@ def fact_month_partition_profile(spark: SparkSession, root: str) -> DataFrame:
     m = _models(spark, root)
     wh = _warehouse(spark, "month-profile")
     warehouse.write_fact(m, wh)
-    return audits.fact_month_partition_profile(spark.read.parquet(wh.gold(warehouse.FACT_TABLE)))
+    from claimsmith.schemas import STORED_FACT_SCHEMA
+    from claimsmith.sources.sinks import read_stored
+    return audits.fact_month_partition_profile(
+        read_stored(spark, wh.gold(warehouse.FACT_TABLE), STORED_FACT_SCHEMA))

@@ -82,6 +82,18 @@ FACT_COLUMNS = [
 # Storage-only column of the month-partitioned fact.
 FACT_MONTH_COLUMN = "claim_month"
 
+_FACT_TYPES = {
+    "claims_start_date": T.DateType(), "claims_end_date": T.DateType(),
+    "birth_date": T.DateType(), "program_payment_amt": T.DoubleType(),
+    "total_patient_cost": T.DoubleType(), "total_gross_claim_amt": T.DoubleType(),
+    "length_of_stay_days": T.LongType(), "patient_age_at_claim": T.LongType(),
+}
+# The fact's columns and types; the stored form adds the month column.
+FACT_SCHEMA = T.StructType([T.StructField(c, _FACT_TYPES.get(c, T.StringType()))
+                            for c in FACT_COLUMNS])
+STORED_FACT_SCHEMA = T.StructType(FACT_SCHEMA.fields
+                                  + [T.StructField(FACT_MONTH_COLUMN, T.DateType())])
+
 
 def all_string_schema(columns: list[str]) -> T.StructType:
     """Schema of a raw extract: every field is nullable text."""

@@ -6,9 +6,10 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from claimsmith.functions import month_start
-from claimsmith.schemas import FACT_MONTH_COLUMN
+from claimsmith.schemas import FACT_MONTH_COLUMN, STORED_FACT_SCHEMA
 
 # Upper bound on rows per written file, so a large task still writes files of
 # bounded size.
@@ -44,13 +45,24 @@ def write_month_partitioned(fact: DataFrame, path: str, date_col: str = "claims_
     writer.parquet(path)
 
 
-def read_month_partitioned(spark: SparkSession, path: str) -> DataFrame:
+def read_stored(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """A stored month-partitioned table, read by its schema when one is given.
+
+    A table written from no rows has no data files, so its schema cannot be found
+    from the files; reading by schema gives an empty table instead of an error.
+    """
+    return (spark.read.schema(schema) if schema is not None else spark.read).parquet(path)
+
+
+def read_month_partitioned(spark: SparkSession, path: str,
+                           schema: T.StructType | None = STORED_FACT_SCHEMA) -> DataFrame:
     """The stored fact without its storage-only month column."""
-    return spark.read.parquet(path).drop(FACT_MONTH_COLUMN)
+    return read_stored(spark, path, schema).drop(FACT_MONTH_COLUMN)
 
 
 def read_date_range(spark: SparkSession, path: str, start: str | dt.date,
-                    end: str | dt.date, date_col: str = "claims_start_date") -> DataFrame:
+                    end: str | dt.date, date_col: str = "claims_start_date",
+                    schema: T.StructType | None = STORED_FACT_SCHEMA) -> DataFrame:
     """Stored fact rows with ``date_col`` in [start, end], reading only overlapping months.
 
     The month predicate is on the partition column, so the scan lists and opens
@@ -58,7 +70,7 @@ def read_date_range(spark: SparkSession, path: str, start: str | dt.date,
     """
     s = dt.date.fromisoformat(str(start))
     e = dt.date.fromisoformat(str(end))
-    df = spark.read.parquet(path)
+    df = read_stored(spark, path, schema)
     months = F.col(FACT_MONTH_COLUMN).between(F.lit(s.replace(day=1)).cast("date"),
                                               F.lit(e.replace(day=1)).cast("date"))
     days = F.col(date_col).between(F.lit(s).cast("date"), F.lit(e).cast("date"))

@@ -216,3 +216,14 @@ def test_checks_on_the_stored_fact(spark, scratch):
     assert summary == {"unique_medical_claim_pk": (1, False),
                        "not_null_medical_claim_pk": (0, True),
                        "accepted_range_program_payment_amt": (0, True)}
+
+
+def test_a_fact_with_no_rows_is_stored_and_checked(spark, scratch):
+    from claimsmith.plans import warehouse
+    late = [r[:4] + ("20120101",) + r[5:] for r in INP_ROWS]
+    m = build_models(spark, inp=late, car=[r[:2] + ("20120101",) + r[3:] for r in CAR_ROWS])
+    wh = warehouse.Warehouse(scratch)
+    assert warehouse.build_claims_fact(m, wh).count() == 0
+    summary = {r.check_name: r.passed for r in spark.read.parquet(
+        wh.path("checks", "summary")).collect()}
+    assert all(summary.values()) and len(summary) == 3
