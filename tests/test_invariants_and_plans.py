@@ -139,3 +139,12 @@ def test_month_profile_counts_the_stored_months(spark, sf001, models):
             .agg(F.count(F.lit(1)).alias("n")).collect()}
     assert {k: v.row_count for k, v in prof.items()} == want
     assert all(v.file_count >= 1 for v in prof.values())
+
+
+def test_date_range_outside_the_data_is_empty(spark, models, scratch):
+    path = f"{scratch}/fact"
+    write_month_partitioned(models.fact, path)
+    assert read_date_range(spark, path, "2015-01-01", "2015-02-28").count() == 0
+    one_day = read_date_range(spark, path, "2009-02-28", "2009-03-01")
+    want = models.fact.where(F.col("claims_start_date").between("2009-02-28", "2009-03-01"))
+    assert one_day.count() == want.count()
