@@ -106,3 +106,18 @@ def test_spine_is_half_open_and_empty_when_reversed(spark):
     days = [r.date_day for r in date_spine(spark, "2008-02-27", "2008-03-02").collect()]
     assert days == [dt.date(2008, 2, 27), dt.date(2008, 2, 28), dt.date(2008, 2, 29),
                     dt.date(2008, 3, 1)]
+
+
+def test_profile_counts_nulls_and_exact_distinct_values(spark):
+    from claimsmith.plans.audits import profile_raw_columns
+    # Made-up codes: case and a trailing blank make different values.
+    rows = [("a", "X"), ("A", None), ("a ", "X"), ("a", None), (None, None)]
+    df = spark.createDataFrame(rows, "c1 string, c2 string")
+    got = {(r.table_name, r.column_name): (r.row_count, r.null_count, r.distinct_count)
+           for r in profile_raw_columns({"t": df}).collect()}
+    want = {}
+    for i, name in enumerate(["c1", "c2"]):
+        vals = [r[i] for r in rows]
+        want[("t", name)] = (len(vals), sum(v is None for v in vals),
+                             len({v for v in vals if v is not None}))
+    assert got == want
