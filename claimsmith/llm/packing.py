@@ -126,7 +126,8 @@ def patterns(demand: dict[int, int], capacity: int, rounds: int = 20_000) -> lis
             times = inverse @ wanted
         worth = inverse.sum(axis=0)
         value, column = best_pattern(sizes, worth, capacity)
-        if value <= 1 + 1e-7:
+        # No packing beats the present one by more than this many sequences.
+        if np.maximum(times, 0).sum() * (1 - 1 / value) < max(0.5, 1e-4 * times.sum()):
             break
         change = inverse @ column
         steps = np.where(change > 1e-9, np.maximum(times, 0) / np.where(change > 1e-9, change, 1), np.inf)
