@@ -128,12 +128,14 @@ def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def candidate_pairs(classes: DataFrame) -> DataFrame:
     """Pairs (a, b) worth comparing among classes (id, n, bands, b1, b2)."""
     facts = ["id", "n", "b1", "b2"]
-    rows = classes.select(*facts, "bands", F.posexplode("bands").alias("tree", "band")).select(
-        *facts, "bands", "tree", F.xxhash64("tree", "band").alias("key"))
+    rows = classes.select("id", F.posexplode("bands").alias("tree", "band")).select("id", "tree", F.xxhash64("tree", "band").alias("key"))
     pairs = None
     for depth in range(1, DEPTH + 1):
         counts = rows.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
-        shared = stored(rows.join(stored(counts, "bucket-sizes"), "key"), "buckets")
+        shared = rows.join(stored(counts, "bucket-sizes"), "key")
+        if depth == 1:  # few classes share a band, so what else is known of them joins late
+            shared = stored(shared, "shared").join(classes.select(*facts, "bands"), "id")
+        shared = stored(shared, "buckets")
         # The centre of a large bucket is the member that meets most others over all its buckets.
         reach = stored(shared.groupBy("id").agg(F.sum("size").alias("reach")), "reach")
         centres = shared.join(reach, "id").groupBy("key").agg(
