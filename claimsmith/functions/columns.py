@@ -6,9 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Text patterns a raw field must match to be typed.
-DATE_PATTERN = r"^[0-9]{8}$"              # yyyyMMdd, eight digits
-AMOUNT_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"  # optional minus, digits, optional point and digits
-INTEGER_PATTERN = r"^[0-9]+$"             # digits only
+DATE_PATTERN = r"^[0-9]{8}\z"              # yyyyMMdd, eight digits
+AMOUNT_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"  # optional minus, digits, optional point and digits
+INTEGER_PATTERN = r"^[0-9]+\z"             # digits only
 NAN_TEXT = "NaN"                          # the one non-numeric amount accepted
 
 # Stand-in for a NULL part of a surrogate key, so that a key is never NULL; it is the

@@ -74,25 +74,14 @@ def patient_annual_spend(fact: DataFrame) -> DataFrame:
         F.sum("total_gross_claim_amt").alias("total_gross"))
 
 
-def top_patients_by_spend(fact: DataFrame, k: int = 100,
-                          patients: DataFrame | None = None) -> DataFrame:
-    """The k patients with the largest gross amount (NaN highest, ties by id).
-
-    The per-patient aggregate holds only numbers, so it runs as a hash aggregate
-    without sorting the fact; the state (the same on all of a patient's fact rows)
-    is then attached to the k winners from ``patients``: the k ids are broadcast to
-    filter the streamed patients, and the at most k matches join back to the winners. Without ``patients`` the state is carried through the aggregate instead.
+def top_patients_by_spend(fact: DataFrame, k: int = 100) -> DataFrame:
+    """The k patients with the largest gross claim amount, in one pass over the fact.
+
+    A patient has one current state, so grouping by both keeps one row a patient.
     """
-    sums = [F.sum("total_gross_claim_amt").alias("total_gross"), _rows().alias("claim_count")]
     order = [F.col("total_gross").desc(), F.col("patient_id").asc_nulls_last()]
-    if patients is None:
-        per = fact.groupBy("patient_id").agg(F.max("state_code").alias("state_code"), *sums)
-        top = per.orderBy(*order).limit(k)
-    else:
-        top = fact.groupBy("patient_id").agg(*sums).orderBy(*order).limit(k)
-        winners = F.broadcast(top.select("patient_id"))
-        states = patients.select("patient_id", "state_code").join(winners, "patient_id")
-        top = top.join(F.broadcast(states), "patient_id", "left")
+    top = fact.groupBy("patient_id", "state_code").agg(
+        F.sum("total_gross_claim_amt").alias("total_gross"), _rows().alias("claim_count")).orderBy(*order).limit(k)
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("bigint").alias("rank"),
                       "patient_id", "state_code", "total_gross", "claim_count")
 
@@ -230,7 +219,7 @@ def carrier_line_coverage(line_items: DataFrame) -> DataFrame:
         F.sum("payment_amt").alias("total_payment"))
     g = with_total(g, "total_payment", "_all")
     return g.select("line_number", "line_count", "claims_with_line", "total_payment",
-                    (F.col("total_payment") / F.col("_all")).alias("payment_share"))
+                    F.try_divide("total_payment", "_all").alias("payment_share"))
 
 
 def provider_claim_activity(inpatient: DataFrame, carrier: DataFrame) -> DataFrame:

@@ -157,7 +157,7 @@ def patient_annual_spend(spark: SparkSession, root: str) -> DataFrame:
 def top_patients_by_spend(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
     """The k patients with the largest gross claim amount."""
     m = _models(spark, root)
-    return analytics.top_patients_by_spend(m.fact, k, m.patients)
+    return analytics.top_patients_by_spend(m.fact, k)
 
 
 def running_patient_cost(spark: SparkSession, root: str) -> DataFrame:
@@ -426,7 +426,10 @@ def _claim_streams(spark: SparkSession, root: str):
     m = _models(spark, root)
     inp = table_stream(spark, f"{root}/inpatient_claims.parquet", t.inpatient_claims.schema)
     car = table_stream(spark, f"{root}/carrier_claims.parquet", t.carrier_claims.schema)
-    return ClaimStreams(inp, car, m.patients, m.lookup)
+    # Stored once: every micro-batch joins the current patients.
+    patients = new_run_dir(spark, "stream-patients")
+    m.patients.write.parquet(patients)
+    return ClaimStreams(inp, car, spark.read.parquet(patients), m.lookup)
 
 
 def stream_claims_fact(spark: SparkSession, root: str) -> DataFrame:

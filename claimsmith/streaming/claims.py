@@ -14,7 +14,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,7 +21,6 @@ from pyspark.sql import types as T
 from claimsmith.functions import period_start
 from claimsmith.plans import marts, staging
 from claimsmith.schemas import FACT_COLUMNS
-from claimsmith.session import ensure_checkpoint_dir
 from claimsmith.sources.sinks import with_claim_month
 
 
@@ -74,9 +72,10 @@ class ClaimStreams:
         return inp.unionByName(car)
 
 
-def _run(writer) -> None:
-    query = writer.trigger(availableNow=True).start()
-    query.awaitTermination()
+def _run(*writers) -> None:
+    """Start all queries, then wait for them, so that none depends on another's end."""
+    for query in [writer.trigger(availableNow=True).start() for writer in writers]:
+        query.awaitTermination()
 
 
 def stream_claims_fact(streams: ClaimStreams, fact_path: str, quarantine_path: str,
@@ -88,8 +87,8 @@ def stream_claims_fact(streams: ClaimStreams, fact_path: str, quarantine_path: s
     """
     fact = with_claim_month(streams.fact())
     _run(fact.writeStream.format("parquet").partitionBy("claim_month")
-         .option("checkpointLocation", f"{checkpoint}/fact").option("path", fact_path))
-    _run(streams.bad_fields().writeStream.format("parquet")
+         .option("checkpointLocation", f"{checkpoint}/fact").option("path", fact_path),
+         streams.bad_fields().writeStream.format("parquet")
          .option("checkpointLocation", f"{checkpoint}/quarantine")
          .option("path", quarantine_path))
 
@@ -112,35 +111,19 @@ def stream_spend_by_state(streams: ClaimStreams, totals_path: str, checkpoint: s
          .option("checkpointLocation", f"{checkpoint}/state_totals"))
 
 
-TREND_SCHEMA = T.StructType([
-    T.StructField("period", T.DateType()),
-    T.StructField("total_cost", T.DoubleType()),
-    T.StructField("claim_count", T.LongType()),
-])
-
-
 def stream_patient_cost_trend(streams: ClaimStreams, trend_path: str, checkpoint: str) -> None:
     """Monthly patient cost from arriving claims; late claims update their old month.
 
-    Runs in update mode: each batch emits only the months whose totals changed, and
-    they replace those months in the stored table. No month is ever closed.
+    The running aggregate lives in the query's state store; each batch publishes all
+    months (one row a month), so a restart loses none even if the published table is gone.
     """
-    spark = streams.inpatient.sparkSession
     monthly = streams.fact().groupBy(period_start("claims_start_date", "month").alias("period")).agg(
         F.sum("total_patient_cost").alias("total_cost"), F.count(F.lit(1)).alias("claim_count"))
 
-    ensure_checkpoint_dir(spark)
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        try:
-            stored = spark.read.schema(TREND_SCHEMA).parquet(trend_path)
-        except AnalysisException:
-            stored = spark.createDataFrame([], TREND_SCHEMA)
-        changed = batch.select("period", "total_cost", "claim_count")
-        merged = stored.join(changed.select("period"), "period", "left_anti").unionByName(changed)
-        merged.checkpoint(eager=True).write.mode("overwrite").parquet(trend_path)
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(trend_path)
 
-    _run(monthly.writeStream.outputMode("update").foreachBatch(merge)
+    _run(monthly.writeStream.outputMode("complete").foreachBatch(publish)
          .option("checkpointLocation", f"{checkpoint}/cost_trend"))
 
 
