@@ -107,6 +107,20 @@ def best_pattern(sizes: np.ndarray, worth: np.ndarray, capacity: int) -> tuple[f
     return float(best[capacity]), pattern
 
 
+def inverted(matrix: np.ndarray) -> np.ndarray:
+    """The inverse by elimination; for so small a matrix a threaded library waits more than it works."""
+    size = len(matrix)
+    both = np.hstack([matrix, np.eye(size)])
+    for i in range(size):
+        at = i + int(np.abs(both[i:, i]).argmax())
+        both[[i, at]] = both[[at, i]]
+        both[i] /= both[i, i]
+        factors = both[:, i].copy()
+        factors[i] = 0
+        both -= np.outer(factors, both[i])
+    return both[:, size:]
+
+
 def patterns(demand: dict[int, int], capacity: int, rounds: int = 20_000) -> list[tuple[dict[int, int], int]]:
     """How to cut the wanted sizes from as few lengths of ``capacity`` as column generation finds.
 
@@ -122,14 +136,14 @@ def patterns(demand: dict[int, int], capacity: int, rounds: int = 20_000) -> lis
     times = wanted / np.diag(basis)
     for turn in range(rounds):
         if turn % 100 == 0:  # afresh now and then, so that rounding errors don't add up
-            inverse = np.linalg.inv(basis)
-            times = inverse @ wanted
+            inverse = inverted(basis)
+            times = np.einsum("ij,j->i", inverse, wanted)
         worth = inverse.sum(axis=0)
         value, column = best_pattern(sizes, worth, capacity)
         # No packing beats the present one by more than this many sequences.
         if np.maximum(times, 0).sum() * (1 - 1 / value) < max(0.5, 1e-4 * times.sum()):
             break
-        change = inverse @ column
+        change = np.einsum("ij,j->i", inverse, column.astype(float))
         steps = np.where(change > 1e-9, np.maximum(times, 0) / np.where(change > 1e-9, change, 1), np.inf)
         out = int(steps.argmin())
         times = times - steps[out] * change
