@@ -100,20 +100,20 @@ def cut_words(texts: pa.Array, runs: pa.Array, window: int, separator: str | Non
     gone = np.cumsum(change)[:-1] > 0
     removed = np.bincount(words.rows()[gone], minlength=len(count))
     data, kept = words.data, np.flatnonzero(~gone)
-    edge = np.zeros(len(data) + 1, np.int64)
+    edge = np.zeros(len(data) + 1, np.int8)
     if separator is None:
         rows = words.rows()
         last = np.concatenate([rows[1:] != rows[:-1], [True]])[: len(rows)]
         until = np.where(last, words.offsets[1:][rows], np.append(words.begins[1:], len(data))[: len(rows)])
         np.add.at(edge, words.begins[gone], 1)
         np.add.at(edge, until[gone], -1)
-        keep = np.cumsum(edge)[:-1] == 0
+        keep = np.cumsum(edge, dtype=np.int8)[:-1] == 0
     else:
         np.add.at(edge, words.begins[kept], 1)
         np.add.at(edge, words.ends[kept], -1)
         rows = words.rows()[kept]
         between = words.ends[kept[:-1]][rows[1:] == rows[:-1]]
-        keep = np.cumsum(edge)[:-1] > 0
+        keep = np.cumsum(edge, dtype=np.int8)[:-1] > 0
         keep[between] = True
         data = data.copy()
         data[between] = ord(separator)

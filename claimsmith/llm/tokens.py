@@ -38,7 +38,7 @@ LETTER, DIGIT, SIGN, BLANK, SPACE = range(1, 6)
 SPACES = [*range(0x09, 0x0E), 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 CONTRACTIONS = ["s", "t", "re", "ve", "m", "ll", "d"]
 #: Pieces whose tokens a task remembers; beyond it the memory starts afresh.
-REMEMBERED = 2_000_000
+REMEMBERED = 500_000
 CHUNK_CHARS = 1 << 20
 
 
@@ -181,9 +181,7 @@ class PieceMemory:
         if len(self.keys) + new.sum() > REMEMBERED:
             self.keys, self.values = keys, values
         elif new.any():
-            merged = np.concatenate([self.keys, keys[new]])
-            order = np.argsort(merged, kind="stable")
-            self.keys, self.values = merged[order], np.concatenate([self.values, values[new]])[order]
+            self.keys, self.values = (np.insert(old, at[new], more[new]) for old, more in ((self.keys, keys), (self.values, values)))
         return values[place]
 
 

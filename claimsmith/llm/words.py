@@ -15,8 +15,9 @@ import numpy as np
 import pyarrow as pa
 
 BLOCK_BYTES = 1 << 20
-#: Rows of one Arrow batch are handled in slices of about this many text bytes.
-SLICE_BYTES = 8 << 20
+#: Rows of one Arrow batch are handled in slices of about this many text bytes; the arrays
+#: built for a slice take up to 50 times its size, in every worker process at once.
+SLICE_BYTES = 1 << 20
 
 IS_SPACE = np.zeros(256, dtype=bool)
 IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
