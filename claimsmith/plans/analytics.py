@@ -288,12 +288,11 @@ def approx_cost_quantiles_by_age_band(fact: DataFrame) -> DataFrame:
 def frequent_diagnosis_codes(fact: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Diagnosis codes carrying at least ``min_share`` of all fact rows.
 
-    One pass: a partial count per code in every task (codes are a bounded
-    vocabulary), merged after the shuffle, so the counts are exact and the small
-    per-code table is compared with the total.
+    Counts are exact. Each code's count is compared with the total as a one-value
+    subquery, so the distinct codes, unchecked text, never meet in one task.
     """
     g = fact.groupBy("primary_diagnosis_code").agg(_rows().alias("approx_rows"))
-    g = with_total(g, "approx_rows", "_all")
+    total = g.agg(F.sum("approx_rows")).scalar()
     return (g.where(F.col("primary_diagnosis_code").isNotNull()
-                    & (F.col("approx_rows") >= F.lit(min_share) * F.col("_all")))
+                    & (F.col("approx_rows") >= F.lit(min_share) * total))
             .select("primary_diagnosis_code", "approx_rows"))

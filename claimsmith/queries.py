@@ -345,8 +345,7 @@ def extract_archive_csv(spark: SparkSession, root: str) -> DataFrame:
 def scan_bronze_csv(spark: SparkSession, root: str) -> DataFrame:
     """Each extracted CSV parsed by its own header into named raw fields."""
     from claimsmith.sources import archives
-    files = RawTables(spark, root).landing_files
-    return archives.scan_extract_lines(archives.extract_archive_csv(files), files.count())
+    return archives.scan_archives(RawTables(spark, root).landing_files)
 
 
 def land_claim_archives(spark: SparkSession, root: str) -> DataFrame:
