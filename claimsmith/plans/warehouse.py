@@ -159,15 +159,6 @@ def publish_dashboard_extracts(spark: SparkSession, wh: Warehouse) -> DataFrame:
     return counts
 
 
-def publish_silver_views(models: ClaimsModels, namespace: str = "silver") -> DataFrame:
-    """Create or replace every staged model as a view in the silver namespace.
-
-    Views are session-scoped (the raw inputs are DataFrames, not catalog tables) and
-    are named ``{namespace}_{view}``; the result counts each view's rows.
-    """
-    return publish_views(silver_views(models), namespace)
-
-
 def store_silver(models: ClaimsModels, wh: Warehouse) -> ClaimsModels:
     """Stage the raw tables once into stored silver tables; models built on them.
 
@@ -181,46 +172,73 @@ def store_silver(models: ClaimsModels, wh: Warehouse) -> ClaimsModels:
     for name, df in staged.items():
         write_table(df, wh.path("silver", name))
     read = {name: spark.read.parquet(wh.path("silver", name)) for name in staged}
-    return models.with_staged(read["stg_beneficiary_year"], read["stg_inpatient"],
-                              read["stg_carrier"])
-
-
-def silver_views(models: ClaimsModels) -> dict[str, DataFrame]:
-    """The published views over staged models (stored or not)."""
-    years, carrier = models.beneficiary_years, models.carrier
-    part = F.col("snapshot_batch")
-    return {
-        "stg_beneficiary_2008": years.where(F.col("snapshot_year") == "2008"),
-        "stg_beneficiary_2009": years.where(F.col("snapshot_year") == "2009"),
-        "stg_beneficiary_2010": years.where(F.col("snapshot_year") == "2010"),
-        "stg_beneficiaries": models.patients,
-        "stg_inpatient": models.inpatient,
-        "stg_carrier_a": carrier.where(part == "A"),
-        "stg_carrier_b": carrier.where(part == "B"),
-        "stg_carrier": carrier,
-    }
-
-
-def publish_views(views: dict[str, DataFrame], namespace: str = "silver") -> DataFrame:
-    """Create or replace the given views as ``{namespace}_{name}``; their row counts."""
+    stored = models.with_staged(read["stg_beneficiary_year"], read["stg_inpatient"],
+                                read["stg_carrier"])
+    write_table(stored.patients, wh.path("silver", "stg_beneficiaries"))
+    return stored
+
+
+# The published silver views: the stored table each one reads, and its rows.
+SILVER_VIEWS = {
+    "stg_beneficiary_2008": ("stg_beneficiary_year", "snapshot_year = '2008'"),
+    "stg_beneficiary_2009": ("stg_beneficiary_year", "snapshot_year = '2009'"),
+    "stg_beneficiary_2010": ("stg_beneficiary_year", "snapshot_year = '2010'"),
+    "stg_beneficiaries": ("stg_beneficiaries", "true"),
+    "stg_inpatient": ("stg_inpatient", "true"),
+    "stg_carrier_a": ("stg_carrier", "snapshot_batch = 'A'"),
+    "stg_carrier_b": ("stg_carrier", "snapshot_batch = 'B'"),
+    "stg_carrier": ("stg_carrier", "true"),
+}
+
+
+def _files(path: str) -> str:
+    """Stored Parquet files as a relation in SQL."""
+    return "parquet.`" + path.replace("`", "``") + "`"
+
+
+def publish_silver_views(spark: SparkSession, wh: Warehouse, namespace: str = "silver") -> DataFrame:
+    """Create or replace a catalog view over the stored silver tables per staged model.
+
+    Views are named ``{namespace}.{view}`` and outlive the session where the catalog
+    does. One row per view with its row count.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}")
     counts = None
-    for name, df in views.items():
-        view = f"{namespace}_{name}"
-        df.createOrReplaceTempView(view)
-        part = df.sparkSession.table(view).agg(F.count(F.lit(1)).alias("row_count")).select(
+    for name, (table, rows) in SILVER_VIEWS.items():
+        spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{name} AS "
+                  f"SELECT * FROM {_files(wh.path('silver', table))} WHERE {rows}")
+        part = spark.table(f"{namespace}.{name}").agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("view_name"), "row_count")
         counts = part if counts is None else counts.unionByName(part)
     return counts
 
 
-def refresh(tables: RawTables, wh: Warehouse, database: str = "bronze") -> DataFrame:
+def publish_gold_views(spark: SparkSession, wh: Warehouse, namespace: str = "gold") -> None:
+    """Create or replace ``{namespace}.{table}`` over each stored gold table.
+
+    A fact without rows has no files to read a schema from, so its view states the columns.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}")
+    fact = read_fact(spark, wh)
+    if fact.isEmpty():
+        columns = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in fact.schema)
+        body = f"SELECT {columns} WHERE false"
+    else:
+        body = f"SELECT {', '.join(FACT_COLUMNS)} FROM {_files(wh.gold(FACT_TABLE))}"
+    spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{FACT_TABLE} AS {body}")
+    for name in (PROVIDER_TABLE, DATE_TABLE):
+        spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{name} AS SELECT * FROM {_files(wh.gold(name))}")
+
+
+def refresh(tables: RawTables, wh: Warehouse, database: str = "bronze",
+            silver: str = "silver", gold: str = "gold") -> DataFrame:
     """The whole refresh; one row per gold table with its rows and failing checks.
 
     Lands new archives into the bronze store (finished objects are never landed
     again, so a rerun lands nothing), registers missing raw tables, quarantines bad
     raw rows, stages once into stored silver tables and publishes views over them,
-    writes the fact (month-partitioned) and both dimensions from silver, then
-    checks the written fact.
+    writes the fact (month-partitioned) and both dimensions from silver, publishes
+    them by name, then checks the written fact.
     """
     from claimsmith.sources import archives
     spark = tables.spark
@@ -229,10 +247,11 @@ def refresh(tables: RawTables, wh: Warehouse, database: str = "bronze") -> DataF
     raw_models = ClaimsModels.from_tables(tables)
     quarantine_bad_rows(raw_models, wh)
     models = store_silver(raw_models, wh)
-    publish_views(silver_views(models))
+    publish_silver_views(spark, wh, silver)
     write_fact(models, wh)
     build_provider_dim(models, wh)
     build_date_dim(models, wh)
+    publish_gold_views(spark, wh, gold)
     checks = run_fact_checks(spark, wh)
     failed = checks.agg(F.count(F.when(~F.col("passed"), 1)).cast("bigint").alias("checks_failed"))
     parts = []

@@ -119,7 +119,9 @@ def publish_dashboard_extracts(spark: SparkSession, root: str) -> DataFrame:
 
 def publish_silver_views(spark: SparkSession, root: str) -> DataFrame:
     """Expose the staged models as views; one row per view with its row count."""
-    return warehouse.publish_silver_views(_models(spark, root))
+    wh = _warehouse(spark, "silver")
+    warehouse.store_silver(_models(spark, root), wh)
+    return warehouse.publish_silver_views(spark, wh)
 
 
 # Dashboard and analysis queries over the fact --------------------------------------------

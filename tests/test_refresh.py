@@ -6,6 +6,8 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from claimsmith.plans import warehouse
+from claimsmith.plans.models import ClaimsModels
+from claimsmith.schemas import FACT_COLUMNS
 from claimsmith.sources import archives
 from claimsmith.sources.tables import RawTables
 from helpers import sorted_rows
@@ -24,4 +26,25 @@ def test_refresh_twice_is_stable(spark, sf001, scratch):
     assert {r.tableName for r in spark.sql("SHOW TABLES IN bronze_refresh").collect()}
     names = {r[0] for r in first}
     assert names == {"fct_medical_claims", "dim_providers", "dim_date"}
-    assert spark.catalog.tableExists("silver_stg_inpatient")
+    models = ClaimsModels.from_tables(tables)
+    for name, expected in (("silver.stg_inpatient", models.inpatient),
+                           ("silver.stg_beneficiaries", models.patients),
+                           ("gold.fct_medical_claims", models.fact.select(*FACT_COLUMNS)),
+                           ("gold.dim_providers", models.provider_dim)):
+        published = spark.table(name)
+        assert published.columns == expected.columns
+        assert published.count() == expected.count()
+        assert published.exceptAll(expected).isEmpty(), name
+
+
+def test_gold_view_of_a_fact_without_rows(spark, sf001, scratch):
+    wh = warehouse.Warehouse(f"{scratch}/wh")
+    tables = RawTables(spark, sf001)
+    models = ClaimsModels(tables.beneficiary_summary, tables.inpatient_claims.where("false"),
+                          tables.carrier_claims.where("false"), tables.icd9_codes)
+    warehouse.write_fact(models, wh)
+    warehouse.build_provider_dim(models, wh)
+    warehouse.build_date_dim(models, wh)
+    warehouse.publish_gold_views(spark, wh, "gold_empty")
+    assert spark.table("gold_empty.fct_medical_claims").columns == FACT_COLUMNS
+    assert spark.table("gold_empty.fct_medical_claims").isEmpty()
