@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimsmith.functions import month_start, period_start
+from claimsmith.functions import month_start, period_start, surrogate_key
 from claimsmith.operators.relational import filter_date_window, with_total
 from claimsmith.plans.marts import FACT_WINDOW
 
@@ -296,3 +296,48 @@ def frequent_diagnosis_codes(fact: DataFrame, min_share: float = 0.01) -> DataFr
     return (g.where(F.col("primary_diagnosis_code").isNotNull()
                     & (F.col("approx_rows") >= F.lit(min_share) * total))
             .select("primary_diagnosis_code", "approx_rows"))
+
+
+def hospital_readmissions(inpatient: DataFrame, days: int = 30) -> DataFrame:
+    """Share of hospital stays followed by another admission of the patient within ``days``.
+
+    Admissions are counted per patient and day and cut into blocks of ``days``; the days after
+    a discharge touch two blocks at most, so the join has plain equal keys and stays small
+    however many stays one patient has.
+    """
+    key = ["patient_id", "claim_id", "provider_institution_id"]
+    stays = inpatient.groupBy(*key).agg(F.min("admission_date").alias("admitted"), F.max("discharge_date").alias("discharged"))
+    stays = stays.where("admitted IS NOT NULL AND discharged IS NOT NULL")
+    block = lambda day: F.floor(F.unix_date(day) / days)
+    admissions = stays.groupBy("patient_id", F.col("admitted").alias("day")).agg(F.count(F.lit(1)).alias("admissions"))
+    admissions = admissions.withColumn("block", block(F.col("day")))
+    # Stays of one patient and hospital with equal dates have the same answer: count them together.
+    index = filter_date_window(stays, "discharged", *FACT_WINDOW).groupBy(
+        "patient_id", "provider_institution_id", "admitted", "discharged").agg(F.count(F.lit(1)).alias("stays"))
+    blocks = index.withColumn("block", F.explode(F.array_distinct(F.array(
+        block(F.date_add("discharged", 1)), block(F.date_add("discharged", days))))))
+    gap = F.datediff("day", "discharged")
+    # A stay whose own dates are out of order is no readmission of itself.
+    others = F.when(gap.between(1, days), F.col("admissions") - (F.col("day") == F.col("admitted")).cast("int"))
+    found = blocks.join(admissions, ["patient_id", "block"], "left").groupBy(*index.columns).agg(
+        F.coalesce(F.sum(others), F.lit(0)).alias("others"))
+    return found.groupBy("provider_institution_id").agg(
+        F.sum("stays").alias("stays"),
+        F.sum(F.when(F.col("others") > 0, F.col("stays")).otherwise(0)).alias("readmitted_stays"),
+    ).withColumn("readmission_rate", F.col("readmitted_stays") / F.col("stays"))
+
+
+def provider_charge_index(line_items: DataFrame) -> DataFrame:
+    """Each physician's allowed charges against the mean charge for the same procedures.
+
+    Lines are summed per physician and procedure first; procedure means come from those sums.
+    """
+    lines = line_items.where("provider_npi IS NOT NULL AND procedure_code IS NOT NULL AND NOT isnan(allowed_charge_amt)")
+    sums = lines.groupBy("provider_npi", "procedure_code").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("allowed_charge_amt").alias("allowed"))
+    means = sums.groupBy("procedure_code").agg((F.sum("allowed") / F.sum("n")).alias("mean"))
+    totals = sums.join(means, "procedure_code").groupBy("provider_npi").agg(
+        F.sum("n").alias("line_count"), F.count(F.lit(1)).alias("procedure_count"),
+        F.sum("allowed").alias("total_allowed"), F.sum(F.col("n") * F.col("mean")).alias("total_expected"))
+    return totals.select("provider_npi", surrogate_key("provider_npi").alias("provider_key"), "line_count", "procedure_count",
+                         "total_allowed", "total_expected", F.try_divide("total_allowed", "total_expected").alias("charge_index"))

@@ -12,8 +12,11 @@ from claimsmith.operators.joins import join_unique
 from claimsmith.operators.quality import (
     check_accepted_range, check_not_null, check_unique, outside_range,
 )
-from claimsmith.operators.relational import filter_date_window, latest_per_key
+from claimsmith.operators.relational import (
+    filter_date_window, latest_per_key, require_keys, union_parts,
+)
 from claimsmith.plans.marts import FACT_WINDOW
+from claimsmith.plans.staging import REASONS, SOURCE_CHECKS, row_is_clean
 from claimsmith.schemas import CARRIER_LINE_FIELDS, CARRIER_LINES, STAGED_CARRIER
 
 # Lowest programme payment the fact accepts (inclusive).
@@ -328,3 +331,46 @@ def fact_month_partition_profile(stored_fact: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("row_count"),
                  F.sum("program_payment_amt").alias("total_payment"),
                  F.countDistinct("_file").alias("file_count")))
+
+
+def strict_staging_failures(tables: dict[str, DataFrame]) -> DataFrame:
+    """Fields that would fail a strict load, per raw source: one row per failing field.
+
+    ``tables`` maps the sources of :data:`staging.SOURCE_CHECKS` to their raw tables. Each is
+    scanned once by one aggregate that counts all its fields together.
+    """
+    reports = []
+    for source, raw in tables.items():
+        checks, claim = SOURCE_CHECKS[source]
+        counts = require_keys(raw, *(["desynpuf_id"] + ([claim] if claim else []))).agg(
+            F.count(F.lit(1)).alias("source_rows"),
+            F.count_if(~row_is_clean(checks)).alias("source_failing_rows"),
+            *[F.count_if(~row_is_clean([check])).alias(check[0]) for check in checks])
+        fields = F.array(*[F.struct(F.lit(field).alias("field"), F.lit(REASONS[kind]).alias("reason"),
+                                    F.col(field).alias("failing_rows")) for field, kind in checks])
+        reports.append(counts.select(F.lit(source).alias("source"), F.explode(fields).alias("f"),
+                                     "source_failing_rows", "source_rows"))
+    return union_parts(reports).where("f.failing_rows > 0").select(
+        "source", "f.field", "f.reason", "f.failing_rows", "source_failing_rows", "source_rows")
+
+
+def provider_dim_orphans(inpatient: DataFrame, carrier: DataFrame, provider_dim: DataFrame) -> DataFrame:
+    """Physicians on claims in the fact's window that the dimension lacks, and the reverse.
+
+    The staged claims carry the raw NPIs that staging leaves out: ``ot_physn_npi`` and
+    ``prf_physn_npi_2`` and ``_3``. A claim naming a physician twice counts once.
+    """
+    def named(claims: DataFrame, typed: list[str], raw: list[str]) -> DataFrame:
+        npis = F.array(*typed, *[F.when(is_valid_integer(c), integer_text(c)) for c in raw])
+        return filter_date_window(claims, "claims_start_date", *FACT_WINDOW).select(
+            F.explode(F.array_distinct(npis)).alias("provider_npi"))
+
+    counts = union_parts([
+        named(inpatient, ["attending_physician_npi", "operating_physician_npi"], ["ot_physn_npi"]),
+        named(carrier, ["provider_physician_npi"], ["prf_physn_npi_2", "prf_physn_npi_3"]),
+    ]).where("provider_npi IS NOT NULL").groupBy("provider_npi").agg(F.count(F.lit(1)).alias("claim_rows"))
+    known = provider_dim.select("provider_npi", F.lit(True).alias("known"))
+    both = counts.join(known, "provider_npi", "full")
+    return both.where("known IS NULL OR claim_rows IS NULL").select(
+        "provider_npi", F.when(F.col("known"), "not_in_window").otherwise("not_in_dimension").alias("problem"),
+        F.coalesce("claim_rows", F.lit(0)).cast("bigint").alias("claim_rows"))

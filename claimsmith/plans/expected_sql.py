@@ -660,3 +660,59 @@ FREQUENT_DIAGNOSIS_CODES_SQL = STAGED_CTES + """
 SELECT primary_diagnosis_code, count(*) AS approx_rows FROM fact
 WHERE primary_diagnosis_code IS NOT NULL GROUP BY 1
 HAVING count(*) >= 0.01 * (SELECT count(*) FROM fact)"""
+
+
+def _strict_failures_sql() -> str:
+    """Failing fields of each source, counted from the report of bad fields."""
+    totals = []
+    for source, clean in (("beneficiary", _BENE_OK), ("inpatient", _INP_OK), ("carrier", _CAR_OK)):
+        keys = "desynpuf_id IS NOT NULL" + ("" if source == "beneficiary" else " AND clm_id IS NOT NULL")
+        totals.append(f"SELECT '{source}' AS source, count(*) FILTER (NOT ({clean})) AS source_failing_rows, "
+                      f"count(*) AS source_rows FROM {_TABLES[source]} WHERE {keys}")
+    return f"""
+WITH bad AS ({VALIDATE_RAW_CLAIMS_SQL}), totals AS ({" UNION ALL ".join(totals)})
+SELECT source, field, reason, count(*) AS failing_rows, source_failing_rows, source_rows
+FROM bad JOIN totals USING (source) GROUP BY ALL"""
+
+
+STRICT_STAGING_FAILURES_SQL = _strict_failures_sql()
+
+PROVIDER_DIM_ORPHANS_SQL = f"""
+WITH dim AS ({BUILD_PROVIDER_DIM_SQL}), claims AS (
+    SELECT [at_physn_npi, op_physn_npi, ot_physn_npi] AS raw, {_date('clm_from_dt')} AS day
+    FROM inpatient_claims WHERE desynpuf_id IS NOT NULL AND clm_id IS NOT NULL AND {_INP_OK}
+    UNION ALL
+    SELECT [prf_physn_npi_1, prf_physn_npi_2, prf_physn_npi_3], {_date('clm_from_dt')}
+    FROM carrier_claims WHERE desynpuf_id IS NOT NULL AND clm_id IS NOT NULL AND {_CAR_OK}
+), named AS (
+    SELECT unnest(list_distinct([TRY_CAST(x AS BIGINT) FOR x IN raw IF regexp_full_match(x, '[0-9]+')])) AS npi
+    FROM claims WHERE day BETWEEN DATE '2008-01-01' AND DATE '2010-12-31'
+), counted AS (SELECT npi, count(*) AS n FROM named GROUP BY npi)
+SELECT npi AS provider_npi, 'not_in_dimension' AS problem, n AS claim_rows
+FROM counted WHERE npi NOT IN (SELECT provider_npi FROM dim)
+UNION ALL
+SELECT provider_npi, 'not_in_window', 0 FROM dim WHERE provider_npi NOT IN (SELECT npi FROM counted)"""
+
+HOSPITAL_READMISSIONS_SQL = STAGED_CTES + """
+, stays AS (
+    SELECT row_number() OVER () AS id, * FROM (
+        SELECT patient_id, claim_id, provider_institution_id, min(admission_date) AS admitted,
+               max(discharge_date) AS discharged
+        FROM stg_inpatient GROUP BY 1, 2, 3)
+    WHERE admitted IS NOT NULL AND discharged IS NOT NULL
+)
+SELECT provider_institution_id, count(*) AS stays, count(*) FILTER (again) AS readmitted_stays,
+       count(*) FILTER (again) / count(*) AS readmission_rate
+FROM (SELECT *, EXISTS (SELECT 1 FROM stays o WHERE o.patient_id = s.patient_id AND o.id <> s.id
+                        AND o.admitted - s.discharged BETWEEN 1 AND 30) AS again FROM stays s)
+WHERE discharged BETWEEN DATE '2008-01-01' AND DATE '2010-12-31' GROUP BY 1"""
+
+PROVIDER_CHARGE_INDEX_SQL = f"""
+WITH li AS (SELECT * FROM ({CARRIER_LINE_ITEMS_SQL}) WHERE provider_npi IS NOT NULL
+            AND procedure_code IS NOT NULL AND NOT isnan(allowed_charge_amt)),
+lines AS (SELECT *, avg(allowed_charge_amt) OVER (PARTITION BY procedure_code) AS expected FROM li)
+SELECT provider_npi, md5(CAST(provider_npi AS VARCHAR)) AS provider_key, count(*) AS line_count,
+       count(DISTINCT procedure_code) AS procedure_count, sum(allowed_charge_amt) AS total_allowed,
+       sum(expected) AS total_expected,
+       CASE WHEN sum(expected) <> 0 THEN sum(allowed_charge_amt) / sum(expected) END AS charge_index
+FROM lines GROUP BY provider_npi"""

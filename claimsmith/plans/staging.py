@@ -42,7 +42,7 @@ SOURCE_CHECKS = {
 }
 
 _VALIDATORS = {"date": is_valid_date, "amount": is_valid_amount, "integer": is_valid_integer}
-_REASONS = {"date": "bad_date", "amount": "bad_amount", "integer": "bad_integer"}
+REASONS = {"date": "bad_date", "amount": "bad_amount", "integer": "bad_integer"}
 
 
 def row_is_clean(checks: list[tuple[str, str]]) -> Column:
@@ -59,7 +59,7 @@ def bad_fields(df: DataFrame, source: str, checks: list[tuple[str, str]],
     problems = F.array(*[
         F.when(~_VALIDATORS[kind](F.col(field)),
                F.struct(F.lit(field).alias("field"), F.col(field).alias("raw_value"),
-                        F.lit(_REASONS[kind]).alias("reason")))
+                        F.lit(REASONS[kind]).alias("reason")))
         for field, kind in checks
     ])
     claim = F.col(claim_col) if claim_col else F.lit(None).cast("string")

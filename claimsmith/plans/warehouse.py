@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimsmith.operators.relational import union_parts
 from claimsmith.plans import analytics, audits, staging
 from claimsmith.plans.models import ClaimsModels
 from claimsmith.schemas import FACT_COLUMNS
@@ -230,6 +231,44 @@ def publish_gold_views(spark: SparkSession, wh: Warehouse, namespace: str = "gol
         spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{name} AS SELECT * FROM {_files(wh.gold(name))}")
 
 
+def publish_gold_tables(models: ClaimsModels, wh: Warehouse, namespace: str = "gold") -> DataFrame:
+    """Store the fact and both dimensions, publish them by name and list their columns."""
+    spark = models.spark
+    write_fact(models, wh)
+    build_provider_dim(models, wh)
+    build_date_dim(models, wh)
+    publish_gold_views(spark, wh, namespace)
+    listed = []
+    for name in (FACT_TABLE, PROVIDER_TABLE, DATE_TABLE):
+        table = spark.table(f"{namespace}.{name}")
+        columns = F.array(*[F.struct(F.lit(at).cast("bigint").alias("position"), F.lit(f.name).alias("column_name"),
+                                     F.lit(f.dataType.simpleString()).alias("data_type"))
+                            for at, f in enumerate(table.schema, 1)])
+        listed.append(table.agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(name).alias("table_name"), F.explode(columns).alias("c"), "row_count"))
+    return union_parts(listed).select("table_name", "c.position", "c.column_name", "c.data_type", "row_count")
+
+
+def stage_strictly(models: ClaimsModels, wh: Warehouse) -> DataFrame:
+    """Stage only raw tables whose every checked field can be typed; report the others.
+
+    A table with a failing field is refused before any of its rows is written.
+    """
+    spark = models.spark
+    path = wh.path("quarantine", "strict_failures")
+    write_table(audits.strict_staging_failures({
+        "beneficiary": models.beneficiary_raw, "inpatient": models.inpatient_raw,
+        "carrier": models.carrier_raw}), path)
+    report = spark.read.parquet(path)
+    refused = {row.source for row in report.select("source").distinct().collect()}
+    for source, name, staged in (("beneficiary", "stg_beneficiary_year", models.beneficiary_years),
+                                 ("inpatient", "stg_inpatient", models.inpatient),
+                                 ("carrier", "stg_carrier", models.carrier)):
+        if source not in refused:
+            write_table(staged, wh.path("silver", name))
+    return report
+
+
 def refresh(tables: RawTables, wh: Warehouse, database: str = "bronze",
             silver: str = "silver", gold: str = "gold") -> DataFrame:
     """The whole refresh; one row per gold table with its rows and failing checks.

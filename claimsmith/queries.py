@@ -501,3 +501,47 @@ def fact_month_partition_profile(spark: SparkSession, root: str) -> DataFrame:
     from claimsmith.sources.sinks import read_stored
     return audits.fact_month_partition_profile(
         read_stored(spark, wh.gold(warehouse.FACT_TABLE), STORED_FACT_SCHEMA))
+
+
+# Deliveries all the way ---------------------------------------------------------------------
+
+def stage_landed_claims(spark: SparkSession, root: str) -> DataFrame:
+    """Land the archives and stage the claims they bring, each extract by its own header."""
+    from claimsmith.plans import deliveries
+    return deliveries.stage_landed_claims(RawTables(spark, root), _warehouse(spark, "landed"))
+
+
+def refresh_fact_from_archives(spark: SparkSession, root: str) -> DataFrame:
+    """Land the archives and rebuild the fact with the rows they bring."""
+    from claimsmith.plans import deliveries
+    return deliveries.refresh_fact_from_archives(RawTables(spark, root),
+                                                 _warehouse(spark, "landed-fact"))
+
+
+def publish_gold_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the fact and both dimensions by name; one row per column."""
+    return warehouse.publish_gold_tables(_models(spark, root), _warehouse(spark, "gold"))
+
+
+def strict_staging_failures(spark: SparkSession, root: str) -> DataFrame:
+    """Stage strictly: the fields for which raw tables are refused."""
+    return warehouse.stage_strictly(_models(spark, root), _warehouse(spark, "strict"))
+
+
+def provider_dim_orphans(spark: SparkSession, root: str) -> DataFrame:
+    """Physicians on window claims missing from the dimension, and unused entries."""
+    m = _models(spark, root)
+    return audits.provider_dim_orphans(
+        staging.stage_inpatient(m.inpatient_raw, keep=["ot_physn_npi"]),
+        staging.stage_carrier(m.carrier_raw, keep=["prf_physn_npi_2", "prf_physn_npi_3"]),
+        m.provider_dim)
+
+
+def hospital_readmissions(spark: SparkSession, root: str, days: int = 30) -> DataFrame:
+    """Share of hospital stays followed by another admission within 30 days."""
+    return analytics.hospital_readmissions(_models(spark, root).inpatient, days)
+
+
+def provider_charge_index(spark: SparkSession, root: str) -> DataFrame:
+    """Physicians' allowed charges against the mean for the same procedures."""
+    return analytics.provider_charge_index(carrier_line_items(spark, root))
