@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimsmith.functions import month_start, period_start, surrogate_key
-from claimsmith.operators.relational import filter_date_window, with_total
+from claimsmith.operators.relational import filter_date_window, union_parts, with_total
 from claimsmith.plans.marts import FACT_WINDOW
 
 
@@ -341,3 +341,23 @@ def provider_charge_index(line_items: DataFrame) -> DataFrame:
         F.sum("allowed").alias("total_allowed"), F.sum(F.col("n") * F.col("mean")).alias("total_expected"))
     return totals.select("provider_npi", surrogate_key("provider_npi").alias("provider_key"), "line_count", "procedure_count",
                          "total_allowed", "total_expected", F.try_divide("total_allowed", "total_expected").alias("charge_index"))
+
+
+def predict_patient_cost(inpatient: DataFrame, carrier: DataFrame, year: int = 2010) -> DataFrame:
+    """Each patient's gross claim amount of ``year``, predicted from the two years before.
+
+    A line fitted from the first year's amounts to the second year's is applied to the second
+    year's; claims from ``year`` on only give the actual amount. The driver gets the line's two
+    numbers. Without a line to fit, the second year's amount is the prediction.
+    """
+    gross = F.col("program_payment_amt") + F.col("total_patient_cost")
+    claims = union_parts([t.select("patient_id", F.year("claims_start_date").alias("year"), gross.alias("gross"))
+                          for t in (inpatient, carrier)]).where(~F.isnan("gross"))
+    total = lambda at: F.sum(F.when(F.col("year") == at, F.col("gross")).otherwise(0.0))
+    patients = claims.where(F.col("year").between(year - 2, year)).groupBy("patient_id").agg(
+        total(year - 2).alias("first"), total(year - 1).alias("second"), total(year).alias("actual_gross"),
+        F.min("year").alias("since")).where(F.col("since") < year)
+    line = patients.agg(F.regr_slope("second", "first").alias("slope"), F.regr_intercept("second", "first").alias("base")).first()
+    slope, base = (1.0, 0.0) if line.slope is None or line.base is None else (line.slope, line.base)
+    return patients.select("patient_id", F.greatest(F.lit(0.0), F.lit(base) + F.lit(slope) * F.col("second")).alias("predicted_gross"),
+                           "actual_gross")

@@ -545,3 +545,9 @@ def hospital_readmissions(spark: SparkSession, root: str, days: int = 30) -> Dat
 def provider_charge_index(spark: SparkSession, root: str) -> DataFrame:
     """Physicians' allowed charges against the mean for the same procedures."""
     return analytics.provider_charge_index(carrier_line_items(spark, root))
+
+
+def predict_patient_cost(spark: SparkSession, root: str) -> DataFrame:
+    """Each patient's gross claim amount of 2010, predicted from 2008 and 2009."""
+    m = _models(spark, root)
+    return analytics.predict_patient_cost(m.inpatient, m.carrier)
