@@ -1,22 +1,22 @@
 """Text scoring with a weighted backoff automaton over word n-grams.
 
 Tokens are words (A-Z lower-cased) and one end for each text; words never seen in training are
-one token. N-grams up to ``ORDER`` become states. A seen next word is an arc to a longer state
-and carries its smoothed probability; any other word takes the failure arc to the next shorter
-context, which carries the weight left there for unseen words (absolute discounting). One
-left-to-right traversal carries the state along a text and adds up log-probabilities. As a
-state depends on the last words only, it runs for all texts of a block at once.
-
-Token counts cover all training texts and stay distributed. The automaton keeps the n-grams
-that are at least one in ``KEPT_SHARE`` of all, so each order has at most that many at any
-corpus size. They are found order by order: an n-gram can't be more frequent than its parts.
-Counts of frequent tokens go to all tasks, those of others are joined by token.
+one token. Every n-gram of up to ``ORDER`` words that training has at least ``LEAST_COUNT``
+times is a state, however large the corpus. A seen next word is an arc to a longer state and
+carries its smoothed probability; any other word takes the failure arc to the next shorter
+context, which carries the weight left there for unseen words (absolute discounting).
+
+A text's score is the sum of the weights on its path. The path needn't be walked: each n-gram
+carries what it adds to the path without it (its arc in place of the failure arc and the
+shorter arc, and its own failure weight), so the score is a sum over the text's n-grams. States
+stay in a distributed table, and the n-grams of texts are joined to it by key. N-grams travel
+as packed arrays in buckets by key, whose number grows with the corpus and whose size doesn't.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -27,12 +27,14 @@ from claimsmith.llm.storage import stored
 from claimsmith.llm.words import mixed, slices, split_words
 
 ORDER = 3
-KEPT_SHARE = 1 << 17
+LEAST_COUNT = 2
 #: Tokens making up at least one in this many have their count sent to all tasks.
 FREQUENT_SHARE = 1 << 20
 DISCOUNT = 0.5
 END = np.uint64(1)
-_BITS = 20
+#: About how many n-grams of the training texts one bucket gets.
+BUCKET_GRAMS = 1 << 20
+_PAIR_BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
 def find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
@@ -49,43 +51,6 @@ def token_rows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words.hashes, words.first[1:], END).view(np.int64), words.first + np.arange(len(words.first))
 
 
-@dataclass
-class Automaton:
-    """Arcs by order: ``arcs[n]`` joins a state of order n and a word to one of order n + 1."""
-
-    words: np.ndarray
-    arcs: list[np.ndarray]
-    weights: list[np.ndarray]
-    failures: list[np.ndarray]
-
-    def states(self, tokens: np.ndarray, first: np.ndarray, upto: int) -> list[np.ndarray]:
-        """For each order from 1 the state that ends at each token, or -1."""
-        word = find(self.words, tokens)
-        found = [word]
-        for arcs in self.arcs[: upto - 1]:
-            before = np.concatenate([[-1], found[-1][:-1]])[: len(tokens)]
-            before[first[:-1]] = -1
-            known = np.flatnonzero((before >= 0) & (word >= 0) & (found[-1] >= 0))
-            state = np.full(len(tokens), -1)
-            state[known] = find(arcs, before[known] << _BITS | word[known])
-            found.append(state)
-        return found
-
-    def score(self, tokens: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Log10 weights of each token's arcs, and which tokens fell back to single words."""
-        found = self.states(tokens, first, len(self.arcs) + 1)
-        total, single = np.zeros(len(tokens)), np.ones(len(tokens), dtype=bool)
-        for order in range(len(self.arcs), 0, -1):
-            hit = single & (found[order] >= 0)
-            total[hit] += self.weights[order - 1][found[order][hit]]
-            single &= ~hit
-            before = np.concatenate([[-1], found[order - 1][:-1]])[: len(tokens)]
-            before[first[:-1]] = -1
-            fails = np.flatnonzero(single & (before >= 0))
-            total[fails] += self.failures[order - 1][before[fails]]
-        return total, single
-
-
 def chances(counts: np.ndarray, total: int, kinds: int) -> np.ndarray:
     """Smoothed probabilities of tokens by training count; 0 stands for any unseen token."""
     counts = np.asarray(counts, float)
@@ -98,36 +63,125 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n)], names=["key", "n"])
 
 
-def compiled(texts: DataFrame, words: np.ndarray, counts: np.ndarray, total: int, kinds: int) -> Automaton:
-    """Find the frequent n-grams of each order in ``texts`` and turn them into arcs."""
-    model = Automaton(words, [], [], [])
-    below, lower = counts.astype(float), chances(counts, total, kinds)
-    words_of = np.arange(len(words))
+def joined(before: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """The keys of n-grams by the keys of all their words but the last and of all but the first."""
+    return mixed(before * _PAIR_BASE + last)
+
+
+def longer_grams(tokens: np.ndarray, first: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each order from 2: where its n-grams end, and the keys that ``joined`` takes."""
+    keys, inside = tokens.view(np.uint64), np.arange(len(tokens)) - np.repeat(first[:-1], np.diff(first))
+    found = []
     for order in range(2, ORDER + 1):
-        shared = texts.sparkSession.sparkContext.broadcast(model)
-
-        def counted(batches: Iterator[pa.RecordBatch], shared=shared, order=order) -> Iterator[pa.RecordBatch]:
-            for batch in slices(batches, "text"):
-                tokens, first = token_rows(batch.column("text"))
-                found = shared.value.states(tokens, first, order - 1)
-                before = np.concatenate([[-1], found[-1][:-1]])[: len(tokens)]
-                before[first[:-1]] = -1
-                known = (before >= 0) & (found[-1] >= 0)
-                keys, n = np.unique(before[known] << _BITS | found[0][known], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n)], names=["key", "n"])
-
-        kept = texts.mapInArrow(counted, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).where(
-            F.col("n") >= max(total / KEPT_SHARE, 2)).toPandas().sort_values("key")
-        arcs, n = kept["key"].to_numpy(np.int64), kept["n"].to_numpy(float)
-        source, word = arcs >> _BITS, arcs & ((1 << _BITS) - 1)
-        own = (n - DISCOUNT) / below[source]
-        left = np.clip(1 - np.bincount(source, own, len(below)), 1e-9, 1)
-        # The same n-gram without its first word is a state of the order below.
-        shorter = word if order == 2 else find(model.arcs[-1], words_of[source] << _BITS | word)
-        chance = own + left[source] * lower[shorter]
-        model = Automaton(words, [*model.arcs, arcs], [*model.weights, np.log10(chance)], [*model.failures, np.log10(left)])
-        below, lower, words_of = n, chance, word
-    return model
+        at = np.flatnonzero(inside >= order - 1)
+        before, last = keys[at - 1], keys[at]
+        found.append((at, before, last))
+        keys = np.zeros(len(tokens), np.uint64)
+        keys[at] = joined(before, last)
+    return found
+
+
+def in_buckets(keys: np.ndarray, buckets: int, kind: int, *columns: np.ndarray) -> pa.RecordBatch:
+    """One row a bucket with the columns' 8-byte numbers that belong there, in their order."""
+    bucket = ((keys >> np.uint64(20)) % np.uint64(buckets)).astype(np.int32)
+    order = np.argsort(bucket, kind="stable")
+    used, begins = np.unique(bucket[order], return_index=True)
+    offsets = pa.array(np.append(begins, len(keys)) * 8, pa.int32()).buffers()[1]
+    packed = [pa.Array.from_buffers(pa.binary(), len(used), [None, offsets, pa.py_buffer(c[order])]) for c in columns]
+    return pa.RecordBatch.from_arrays([pa.array(used), pa.array(np.full(len(used), kind, np.int32)), *packed],
+                                      names=["bucket", "kind", *"abcd"[: len(columns)]])
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """Rows of ``in_buckets``: bucket, kind and the numbers of each column."""
+    for batch in batches:
+        for bucket, kind, *columns in zip(*batch.columns, strict=True):
+            yield bucket.as_py(), kind.as_py(), *(np.frombuffer(c.as_buffer(), np.uint64) for c in columns)
+
+
+def _by_bucket(rows: DataFrame, buckets: int) -> DataFrame:
+    return rows.repartition(buckets, "bucket").sortWithinPartitions("bucket", "kind")
+
+
+def frequent_grams(texts: DataFrame, buckets: int) -> DataFrame:
+    """All n-grams from order 2 that ``texts`` has ``LEAST_COUNT`` times: size, key, before, last and n."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            for size, (_, before, last) in enumerate(longer_grams(*token_rows(batch.column("text"))), 2):
+                keys, at, n = np.unique(joined(before, last), return_index=True, return_counts=True)
+                yield in_buckets(keys, buckets, size, before[at], last[at], n)
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (_, size), rows in groupby(_unpacked(batches), key=lambda row: row[:2]):
+            before, last, n = (np.concatenate(c) for c in list(zip(*rows, strict=True))[2:])
+            keys = joined(before, last)
+            order = np.argsort(keys)
+            new = np.flatnonzero(np.concatenate([[True], np.diff(keys[order]) != 0]))
+            n = np.add.reduceat(n[order], new)
+            new, n = order[new[n >= LEAST_COUNT]], n[n >= LEAST_COUNT]
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(n), size, np.int32)), *(pa.array(c.view(np.int64)) for c in (keys[new], before[new], last[new], n))],
+                                             names=["size", "key", "before", "last", "n"])
+
+    packed = texts.mapInArrow(counted, "bucket int, kind int, a binary, b binary, c binary")
+    return _by_bucket(packed, buckets).mapInArrow(summed, "size int, key long, before long, last long, n long")
+
+
+def compiled(texts: DataFrame, counts: DataFrame, total: int, buckets: int) -> tuple[DataFrame, DataFrame]:
+    """The failure weights of single words, and what each longer n-gram adds to a score: key and weight."""
+    grams = stored(frequent_grams(texts, buckets), "n-grams")
+    below = counts.select("key", "n", ((F.col("n") - DISCOUNT) / max(total, 1)).alias("chance"))
+    failures, added = [], []
+    for size in range(2, ORDER + 1):
+        arcs = grams.where(F.col("size") == size)
+        contexts = arcs.groupBy("before").agg(F.sum(F.col("n") - DISCOUNT).alias("own")).join(
+            below.select(F.col("key").alias("before"), F.col("n").alias("times")), "before")
+        contexts = stored(contexts.select("before", "times", F.greatest(1 - F.col("own") / F.col("times"), F.lit(1e-9)).alias("left")), "contexts")
+        failures.append(contexts.select(F.col("before").alias("key"), F.log10("left").alias("weight")))
+        shorter = F.col("left") * F.col("shorter")
+        chance = (F.col("n") - DISCOUNT) / F.col("times") + shorter
+        below = stored(arcs.join(contexts, "before").join(below.select(F.col("key").alias("last"), F.col("chance").alias("shorter")), "last").select(
+            "key", "n", chance.alias("chance"), F.log10(chance / shorter).alias("weight")), "arcs")
+        added.append(below.select("key", "weight"))
+    for more in (*added[1:], *failures[1:]):
+        added[0] = added[0].unionByName(more)
+    return failures[0], added[0]
+
+
+def gram_scores(source: DataFrame, weights: DataFrame, buckets: int) -> DataFrame:
+    """Sums of the weights of the n-grams in texts (id, text): several rows (id, weight) an id."""
+
+    def wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            tokens, first = token_rows(batch.column("text"))
+            ids = np.repeat(batch.column("id").to_numpy(), np.diff(first))
+            for at, before, last in longer_grams(tokens, first):
+                keys = joined(before, last)
+                yield in_buckets(keys, buckets, 1, keys, ids[at])
+
+    def given(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = batch.column("key").to_numpy().view(np.uint64)
+            yield in_buckets(keys, buckets, 0, keys, batch.column("weight").to_numpy())
+
+    def matched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, sums = np.zeros(0, np.uint64), np.zeros(0)
+        held = -1
+        for (bucket, kind), rows in groupby(_unpacked(batches), key=lambda row: row[:2]):
+            if kind == 0:
+                found, weight = (np.concatenate(c) for c in list(zip(*rows, strict=True))[2:])
+                keys, at = np.unique(found, return_inverse=True)
+                sums, held = np.bincount(at, weight.view(np.float64)), bucket
+            elif held == bucket:
+                for _, _, asked, ids in rows:
+                    at = find(keys, asked)
+                    owners, row = np.unique(ids[at >= 0].view(np.int64), return_inverse=True)
+                    if len(owners):
+                        yield pa.RecordBatch.from_arrays([pa.array(owners), pa.array(np.bincount(row, sums[at[at >= 0]]))], names=["id", "weight"])
+
+    layout = "bucket int, kind int, a binary, b binary"
+    both = weights.mapInArrow(given, layout).unionByName(source.mapInArrow(wanted, layout))
+    return _by_bucket(both, buckets).mapInArrow(matched, "id long, weight double")
 
 
 def scored(docs: DataFrame, learn_from: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -142,27 +196,26 @@ def scored(docs: DataFrame, learn_from: Column, key: str = "doc_id", text: str =
     counts = stored(texts.mapInArrow(_counted, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")), "token-counts")
     total, kinds = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     size = float(total + kinds + 1)
+    buckets = -(-total * (ORDER - 1) // BUCKET_GRAMS) or 1
+    failures, weights = compiled(texts, counts, total, buckets)
+    counts = stored(counts.join(failures, "key", "left").select("key", "n", F.coalesce("weight", F.lit(0.0)).alias("failure")), "words")
     frequent = counts.where(F.col("n") >= total / FREQUENT_SHARE).toPandas().sort_values("key")
     known, known_counts = frequent["key"].to_numpy(np.int64), frequent["n"].to_numpy(np.int64)
-    often = known_counts >= max(total / KEPT_SHARE, 2)
-    model = compiled(texts, known[often], known_counts[often], total, kinds)
     shared = docs.sparkSession.sparkContext.broadcast((
-        model, known, np.log10((known_counts + 1) / size), np.log10(chances(known_counts, total, kinds))))
+        known, np.log10((known_counts + 1) / size), np.log10(chances(known_counts, total, kinds)) + frequent["failure"].to_numpy(float)))
     facts = pa.struct([("tokens", pa.int64()), ("known", pa.int64()), ("base", pa.float64()), ("score", pa.float64())])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """One row of sums a document, and one for each of its tokens whose count isn't here."""
-        automaton, keys, base, alone = shared.value
+        keys, base, alone = shared.value
         for batch in slices(batches, "text"):
             tokens, first = token_rows(batch.column("text"))
             documents, ids = batch.num_rows, batch.column("id").to_numpy()
             rows = np.repeat(np.arange(documents), np.diff(first))
-            weight, single = automaton.score(tokens, first)
             at = find(keys, tokens)
             here = at >= 0
-            weight[single & here] += alone[at[single & here]]
-            sums = [np.diff(first), np.bincount(rows[here], minlength=documents), np.bincount(rows[here], base[at[here]], documents),
-                    np.bincount(rows, weight, documents)]
+            sums = [np.diff(first), np.bincount(rows[here], minlength=documents), np.bincount(rows[here], base[at[here]], documents).astype(float),
+                    np.bincount(rows[here], alone[at[here]], documents).astype(float)]
             names = ["id", "key", "times", "sums"]
             yield pa.RecordBatch.from_arrays([
                 pa.array(ids), pa.array(mixed(ids.view(np.uint64)).view(np.int64)), pa.array(np.zeros(documents, np.int32)),
@@ -179,9 +232,10 @@ def scored(docs: DataFrame, learn_from: Column, key: str = "doc_id", text: str =
     chance = F.when(n > 0, n - DISCOUNT).otherwise(max(DISCOUNT * kinds, DISCOUNT)) / max(total, 1)
     sums = met.groupBy("id").agg(
         F.max("sums").alias("s"), F.sum(F.when(n > 0, times).otherwise(0)).alias("seen"),
-        F.sum(times * F.log10((n + 1) / F.lit(size))).alias("base"), F.sum(times * F.log10(chance)).alias("alone"))
+        F.sum(times * F.log10((n + 1) / F.lit(size))).alias("base"), F.sum(times * (F.log10(chance) + F.coalesce("failure", F.lit(0.0)))).alias("alone"))
+    longer = gram_scores(source, weights, buckets).groupBy("id").agg(F.sum("weight").alias("longer"))
     empty = F.lit(total == 0)
-    return sums.select(
+    return sums.join(longer, "id", "left").select(
         F.col("id").alias(key), F.col("s.tokens").alias("n_tokens"), (F.col("s.known") + F.col("seen")).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"), (F.col("s.base") + F.col("base")).alias("base_score"),
-        F.when(empty, 0.0).otherwise(F.col("s.score") + F.col("alone")).alias("score"))
+        F.when(empty, 0.0).otherwise(F.col("s.score") + F.col("alone") + F.coalesce("longer", F.lit(0.0))).alias("score"))

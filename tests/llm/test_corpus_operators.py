@@ -9,6 +9,7 @@ import os
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -184,21 +185,36 @@ def test_scores_are_log_probabilities(spark, odd_texts):
     assert got[7].score > got[7].base_score
 
 
-def test_arcs_and_failures_leave_a_proper_distribution(spark):
+def test_scores_follow_arcs_and_failures_of_a_proper_distribution(spark, monkeypatch):
+    """Every n-gram seen twice is a state, also where it is less than one in 131,072 of all."""
+    monkeypatch.setattr(lm, "BUCKET_GRAMS", 100_000)
     rng = random.Random(6)
-    texts = table(spark, [" ".join(rng.choices("abcde", weights=[5, 4, 3, 2, 1], k=200)) for _ in range(20)]).select("text")
-    seen = np.concatenate([lm.token_rows(pa.array([r.text]))[0] for r in texts.collect()])
-    keys, counts = np.unique(seen, return_counts=True)
-    model = lm.compiled(texts, keys, counts, len(seen), len(keys))
-    alone = lm.chances(np.append(counts, 0), len(seen), len(keys))
-    assert alone.sum() == pytest.approx(1)
-    for before in (["a", "b"], ["c", "c"], ["e"]):
-        total = 0.0
-        for i, key in enumerate([*keys, -12345]):
-            row = np.append(lm.token_rows(pa.array([" ".join(before)]))[0][:-1], key)
-            weight, single = model.score(row, np.array([0, len(row)]))
-            total += 10 ** weight[-1] * (alone[i] if single[-1] else 1)
-        assert total == pytest.approx(1)
+    texts = [" ".join(rng.choices("abcde", weights=[5, 4, 3, 2, 1], k=200)) for _ in range(20)]
+    texts += ["rare pair here", "a rare pair here", " ".join(rng.choices("abcde", k=400_000)), "a rare pair b never met", "", None]
+    split = [[*(t or "").split(), "\n"] for t in texts]
+    learned = len(texts) - 3
+    counts = [Counter(tuple(t[i : i + n]) for t in split[:learned] for i in range(len(t) - n + 1)) for n in (1, 2, 3)]
+    total, kinds = sum(counts[0].values()), len(counts[0])
+    own: dict[tuple[str, ...], float] = Counter()
+    for grams in counts[1:]:
+        for gram, n in grams.items():
+            own[gram[:-1]] += n - 0.5 if n >= 2 else 0
+
+    def chance(before: tuple[str, ...], word: str) -> float:
+        if not before:
+            return (counts[0][word,] - 0.5 if counts[0][word,] else 0.5 * kinds) / total
+        times, n = counts[len(before) - 1][before], counts[len(before)][*before, word]
+        if times < 2:
+            return chance(before[1:], word)
+        return (n - 0.5 if n >= 2 else 0) / times + (1 - own[before] / times) * chance(before[1:], word)
+
+    for before in (("a", "b"), ("rare", "pair"), ("e",), ()):
+        assert sum(chance(before, w) for w in [*(w for w, in counts[0]), "unseen"]) == pytest.approx(1)
+    got = {r.doc_id: r.score for r in lm.scored(table(spark, texts), F.col("doc_id") < learned).collect()}
+    for i, text in enumerate(split):
+        wanted = sum(np.log10(max(chance(tuple(text[max(at - 2, 0) : at]), w), 1e-300)) for at, w in enumerate(text))
+        assert got[i] == pytest.approx(wanted, rel=1e-6), i
+    assert {r.score for r in lm.scored(table(spark, texts[-3:]), F.lit(False)).collect()} == {0.0}
 
 
 def test_shards_are_even_gapless_and_repeatable(spark, odd_texts):
