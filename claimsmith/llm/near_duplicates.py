@@ -11,6 +11,9 @@ How the work stays linear in the input, whatever a group's size:
   bucket compares all its members. A large one compares every member with its most central
   member only, and is then divided again by further bands, so a large group of near copies
   is linked through its centres and through its closest relatives.
+* What this leaves open in large buckets, an exact join on each set's rarest shingles finds.
+  It compares only classes that aren't linked yet, and boilerplate that many texts share is
+  never rare.
 * Candidates are thinned by exact size bounds and by two bits of each signature value.
 
 Signatures are probabilistic: a pair at the threshold shares no band with a chance below
@@ -23,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimsmith.llm.storage import stored
@@ -125,11 +128,17 @@ def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
-def candidate_pairs(classes: DataFrame) -> DataFrame:
-    """Pairs (a, b) worth comparing among classes (id, n, bands, b1, b2)."""
+def _alike(other: str) -> Column:
+    """Whether a row's size and kept bits allow it to be linked with the one whose columns begin with ``other``."""
+    bits = F.col("b1").bitwiseXOR(F.col(f"{other}b1")).bitwiseOR(F.col("b2").bitwiseXOR(F.col(f"{other}b2")))
+    return (100 * F.least("n", f"{other}n") >= PERCENT * F.greatest("n", f"{other}n")) & (F.bit_count(bits) <= MAX_DIFFERING)
+
+
+def candidate_pairs(classes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Pairs (a, b) worth comparing among classes (id, n, bands, b1, b2), and the ids in large buckets."""
     facts = ["id", "n", "b1", "b2"]
     rows = classes.select("id", F.posexplode("bands").alias("tree", "band")).select("id", "tree", F.xxhash64("tree", "band").alias("key"))
-    pairs = None
+    pairs = crowded = None
     for depth in range(1, DEPTH + 1):
         counts = rows.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
         shared = rows.join(stored(counts, "bucket-sizes"), "key")
@@ -147,17 +156,49 @@ def candidate_pairs(classes: DataFrame) -> DataFrame:
         small = small.select(F.explode("m").alias("x"), "m").select(
             *(F.col(f"x.{x}").alias(x) for x in facts), F.explode("m").alias("y")).select(
             *facts, *(F.col(f"y.{x}").alias(f"c_{x}") for x in facts)).where("id < c_id")
-        found = stars.select(*small.columns).unionByName(small).where(
-            (F.col("id") != F.col("c_id"))
-            & (100 * F.least("n", "c_n") >= PERCENT * F.greatest("n", "c_n"))
-            & (F.bit_count(F.col("b1").bitwiseXOR(F.col("c_b1")).bitwiseOR(F.col("b2").bitwiseXOR(F.col("c_b2")))) <= MAX_DIFFERING)
-        ).select(F.least("id", "c_id").alias("a"), F.greatest("id", "c_id").alias("b"))
+        found = stars.select(*small.columns).unionByName(small).where((F.col("id") != F.col("c_id")) & _alike("c_")).select(F.least("id", "c_id").alias("a"), F.greatest("id", "c_id").alias("b"))
         pairs = found if pairs is None else pairs.unionByName(found)
+        if depth == 1:
+            crowded = stored(large.select("id").distinct(), "crowded")
         if large.isEmpty():
             break
         rows = large.select(*facts, "bands", "tree", F.xxhash64(
             "key", F.element_at("bands", F.pmod(F.col("tree") + depth, F.lit(BANDS)) + 1)).alias("key"))
-    return pairs.distinct()
+    return pairs.distinct(), crowded
+
+
+def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(id, elements) to one row a shingle."""
+    for batch in batches:
+        for row, packed in zip(batch.column("id").to_pylist(), batch.column("elements"), strict=True):
+            found = np.frombuffer(packed.as_buffer(), np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), row)), pa.array(found)], names=["id", "shingle"])
+
+
+def rare_shingle_pairs(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """All pairs (a, b) of members (id, n, b1, b2, root) with different roots that may reach the threshold.
+
+    With shingles ordered from rare to frequent, two sets that reach it share one among the
+    first of both. The smaller set needs fewer of them, for the larger has no less to share.
+    """
+    shingles = stored(sets.join(members.select("id"), "id", "left_semi").mapInArrow(_shingles, "id long, shingle long"), "shingles")
+    counts = stored(shingles.groupBy("shingle").agg(F.count("*").alias("texts")).where("texts > 1"), "shingle-counts")
+    # A shingle of one text comes first in the order and is met by nobody, so only the others move.
+    shared = shingles.join(counts, "shingle").groupBy("id").agg(F.array_sort(F.collect_list(F.struct("texts", "shingle"))).alias("s"))
+    keys = shared.join(members, "id").select(*members.columns, F.size("s").alias("met"), F.posexplode("s").alias("at", "s"))
+    place = F.col("at") + F.col("n") - F.col("met")
+    keys = keys.where(place <= F.col("n") - F.ceil(F.col("n") * PERCENT / 100)).select(
+        *members.columns, F.col("s.shingle").alias("key"), (place <= F.col("n") - F.ceil(F.col("n") * 2 * PERCENT / (100 + PERCENT))).alias("early"))
+    keys = stored(keys, "rare-shingles")
+    # Of two roots under one key, one isn't the key's main root: a linked group isn't compared with itself.
+    main = keys.groupBy("key", "root").count().groupBy("key").agg(F.max_by("root", F.struct("count", "root")).alias("main"), F.count("*").alias("roots"))
+    keys = stored(keys.join(main.where("roots > 1").drop("roots"), "key"), "mixed-keys")
+    other = keys.select("key", *(F.col(x).alias(f"o_{x}") for x in (*members.columns, "main")))
+    small, stray = F.col("early"), F.col("root") != F.col("main")
+    pairs = keys.where(small & stray).join(other, "key").unionByName(
+        keys.where(small & ~stray).join(other.where("o_root != o_main"), "key"))
+    return pairs.where((F.col("n") <= F.col("o_n")) & (F.col("root") != F.col("o_root")) & _alike("o_")).select(
+        F.least("id", "o_id").alias("a"), F.greatest("id", "o_id").alias("b")).distinct()
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -199,12 +240,23 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     prints = stored(source.mapInArrow(_fingerprints, "id long, n long, h1 long, h2 long, bands array<long>, b1 long, b2 long"), "fingerprints")
     classes = stored(prints.where("n > 0").groupBy("h1", "h2", "n").agg(
         F.min("id").alias("id"), *(F.first(x).alias(x) for x in ("bands", "b1", "b2"))), "classes")
-    pairs = stored(candidate_pairs(classes), "pairs")
-    wanted = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
+    pairs, crowded = candidate_pairs(classes)
+    pairs = stored(pairs, "pairs")
+    wanted = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).union(crowded).distinct()
     sets = stored(source.join(broadcast_if_small(stored(wanted, "compared")), "id", "left_semi").mapInArrow(_sets, "id long, elements binary")
                   .dropDuplicates(["id"]), "sets")
-    links = pairs.join(sets.toDF("a", "left_set"), "a").join(sets.toDF("b", "right_set"), "b").mapInArrow(_confirmed, "a long, b long")
-    roots = components(links).toDF("class_id", "root")
+
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        return stored(pairs.join(sets.toDF("a", "left_set"), "a").join(sets.toDF("b", "right_set"), "b").mapInArrow(_confirmed, "a long, b long"), "confirmed")
+
+    links = confirmed(pairs)
+    roots = components(links)
+    if not crowded.isEmpty():
+        members = classes.join(crowded, "id", "left_semi").join(roots, "id", "left").select("id", "n", "b1", "b2", F.coalesce("root", "id").alias("root"))
+        more = confirmed(stored(rare_shingle_pairs(stored(members, "members"), sets), "pairs"))
+        if not more.isEmpty():
+            roots = components(links.unionByName(more))
+    roots = roots.toDF("class_id", "root")
     labels = stored(classes.select("h1", "h2", "n", F.col("id").alias("class_id")).join(roots, "class_id", "left").select(
         "h1", "h2", "n", F.coalesce("root", "class_id").alias("component_id")), "labels")
     out = prints.select("id", "n", "h1", "h2").join(labels, ["h1", "h2", "n"], "left")

@@ -72,6 +72,18 @@ def test_a_large_group_of_near_copies_is_one_component(spark):
     assert {r.component_id for r in got if r.doc_id <= 60} == {0} and max(r.component_id for r in got) == 61
 
 
+def test_pairs_are_found_among_many_texts_with_the_same_boilerplate(spark):
+    """2,000 texts are 0.8 alike through their boilerplate; each has one partner at about 0.88."""
+    rng = random.Random(8)
+    boilerplate = words(rng, 180)
+    texts = []
+    for pair in range(1000):
+        shared = [f"p{pair}x{i}" for i in range(9)]
+        texts += [" ".join([*boilerplate, *shared, *(f"own{pair}{side}{i}" for i in range(13))]) for side in "ab"]
+    got = near_duplicates.near_duplicates(table(spark, texts)).collect()
+    assert [r.component_id for r in sorted(got, key=lambda r: r.doc_id)] == [i - i % 2 for i in range(2000)]
+
+
 def test_superminhash_estimates_similarity():
     rng = np.random.default_rng(0)
     shared, own = (rng.integers(0, 2**63, (300, n)).astype(np.uint64) for n in (80, 20))
