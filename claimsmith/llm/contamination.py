@@ -3,8 +3,8 @@
 Texts become templates: numbers, names (capitalised words inside a sentence) and units of
 measure turn into typed placeholders. Template windows of benchmark and documents are joined by
 hash. For each match the item is laid over the document there; it has leaked when a long enough
-run of template words agrees and its slots are consistent, that is, each value of the item
-stands for one value in the document throughout.
+stretch of template words agrees in which slots are consistent, that is, each value of the item
+stands for one value in the document. Slots outside the stretch don't matter.
 
 Only every window length-th window of a document is hashed against all windows of the items:
 a common run of twice the length holds one of them wherever it begins.
@@ -26,6 +26,7 @@ LEAST_LITERAL = 6
 UNITS = ["mm", "cm", "m", "km", "mg", "g", "kg", "ml", "l", "s", "min", "h", "hours", "minutes", "seconds", "days", "weeks", "years",
          "miles", "feet", "inches", "pounds", "ounces", "dollars", "cents", "euros", "percent", "degrees", "%", "$", "€"]
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
+SLOT = "<(number|name|unit)>"
 
 
 def words_of(text: Column) -> Column:
@@ -47,7 +48,7 @@ def _window_length(words: Column) -> Column:
 def leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text", item_key: str = "item_id", item_text: str = "text") -> DataFrame:
     """One row per document and item it holds: both keys, run_words and changed.
 
-    ``run_words`` is the longest common run, ``changed`` tells that slots have other values.
+    ``run_words`` is the longest such stretch, ``changed`` tells that slots in it have other values.
     Null and short texts hold nothing; repeated rows of either table count once. Other columns
     are not read, and no row is returned for a clean document.
     """
@@ -76,17 +77,23 @@ def leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str
     cut = lambda words: F.concat(F.array_repeat(F.lit(None).cast("string"), head), F.slice(words, F.greatest(F.col("shift"), F.lit(0)) + 1, size - head))
     laid = laid.select("doc", "item", F.size("form").alias("n"), F.arrays_zip("plain", "form", cut(F.col("doc_plain")).alias("there"), cut(F.col("doc_form")).alias("there_form")).alias("pairs"))
     pairs = F.transform("pairs", lambda p: F.when(p["form"] == p["there_form"], F.struct(p["plain"].alias("a"), p["there"].alias("b"), p["form"].alias("form"))))
-    state = "struct<at: int, run: int, best: int, end: int>"
-    longest = F.aggregate(pairs, F.expr(f"cast(named_struct('at', 0, 'run', 0, 'best', 0, 'end', 0) as {state})"), lambda s, p: F.struct(
-        (s["at"] + 1).alias("at"), F.when(p.isNull(), 0).otherwise(s["run"] + 1).alias("run"),
-        F.when(p.isNotNull() & (s["run"] + 1 > s["best"]), s["run"] + 1).otherwise(s["best"]).alias("best"),
-        F.when(p.isNotNull() & (s["run"] + 1 > s["best"]), s["at"] + 1).otherwise(s["end"]).alias("end")))
-    run = laid.select("doc", "item", "n", pairs.alias("pairs"), longest.alias("r")).select(
-        "doc", "item", "n", F.col("r.best").alias("run_words"), F.slice("pairs", F.col("r.end") - F.col("r.best") + 1, F.col("r.best")).alias("run"))
-    slots = F.filter("run", lambda p: p["form"].rlike("<(number|name|unit)>"))
-    judged = run.withColumn("slots", F.array_distinct(F.transform(slots, lambda p: F.struct(p["a"], p["b"])))).withColumn(
-        "literal", F.size("run") - F.size(slots))
-    held = judged.where((F.col("run_words") >= F.least(F.lit(LEAST_RUN), F.col("n") - 1)) & (F.col("literal") >= LEAST_LITERAL)
-                        & (F.size("slots") == F.size(F.array_distinct(F.transform("slots", lambda s: s["a"])))))
+    laid = laid.select("doc", "item", "n", pairs.alias("pairs")).withColumn("slots", F.filter(
+        F.transform("pairs", lambda p, i: F.struct(i.alias("at"), p["a"].alias("a"), p["b"].alias("b"), p["form"].alias("form"))), lambda s: s["form"].rlike(SLOT)))
+    # The first place from which a stretch can reach over each word: past unlike words and past the same value with another meaning.
+    other = lambda p, i: F.filter("slots", lambda s: (s["at"] < i) & (s["a"] == p["a"]) & (s["b"] != p["b"]))
+    opens = F.transform("pairs", lambda p, i: F.when(p.isNull(), i + 1).when(
+        p["form"].rlike(SLOT), F.coalesce(F.array_max(F.transform(other(p, i), lambda s: s["at"] + 1)), F.lit(0))).otherwise(0))
+    least = F.least(F.lit(LEAST_RUN), F.col("n") - 1)
+    stretches = F.aggregate(
+        F.concat(opens, F.array(F.col("n") + 1)),
+        F.expr("cast(named_struct('at', 0, 'start', 0, 'found', array()) as struct<at: int, start: int, found: array<struct<size: int, start: int>>>)"),
+        lambda s, o: F.struct((s["at"] + 1).alias("at"), F.greatest(s["start"], o).alias("start"), F.when(
+            (o > s["start"]) & (s["at"] - s["start"] >= least),
+            F.concat(s["found"], F.array(F.struct((s["at"] - s["start"]).alias("size"), s["start"].alias("start"))))).otherwise(s["found"]).alias("found")),
+        lambda s: s["found"])
+    inside = lambda r: F.filter("slots", lambda s: (s["at"] >= r["start"]) & (s["at"] < r["start"] + r["size"]))
+    best = F.array_max(F.filter("stretches", lambda r: r["size"] - F.size(inside(r)) >= LEAST_LITERAL))
+    held = laid.withColumn("stretches", stretches).where(F.size("stretches") > 0).withColumn("best", best).where("best is not null").select(
+        "doc", "item", F.col("best.size").alias("run_words"), inside(F.col("best")).alias("slots"))
     changed = F.exists("slots", lambda s: s["a"] != s["b"])
     return held.groupBy("doc", "item").agg(F.max("run_words").alias("run_words"), F.min(changed).alias("changed")).withColumnsRenamed({"doc": key, "item": item_key})

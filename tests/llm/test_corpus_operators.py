@@ -242,12 +242,20 @@ def test_shards_are_even_gapless_and_repeatable(spark, odd_texts):
 def test_reparameterised_questions_are_found(spark):
     item = "A train leaves the old station and Anna rides 30 km in 2 hours while Ben waits for Anna near the big gate"
     other = item.replace("30", "45").replace("Anna", "Clara").replace("Ben", "Otto")
-    mixed = item.replace("Anna rides", "Clara rides")  # one name became two: not the same question
+    mixed = item.replace("Anna rides", "Clara rides")  # one name became two, but 14 words in a row are the item's own
     clean = "The quick answer is that nobody here has ever asked about trains or gates or waiting for 30 km at all"
     docs = table(spark, [f"Before it all. {item} and after", f"Some text first, {other}.", mixed, clean, None, "", item.upper()[:20]])
     items = spark.createDataFrame([(1, item, 0), (1, item, 0), (2, None, 0), (3, "too short", 0)], "item_id long, text string, doc int")
     got = {r.doc_id: r for r in contamination.leaks(docs, items).collect()}
-    assert {i: r.changed for i, r in got.items()} == {0: False, 1: True} and got[0].run_words >= 20
+    assert {i: r.changed for i, r in got.items()} == {0: False, 1: True, 2: True} and got[0].run_words >= 20 and got[2].run_words == 18
+
+
+def test_slots_with_two_meanings_end_a_stretch_and_not_the_search(spark):
+    item = "Take the box with 5 red pens and then 5 blue pens and also 5 green pens for school"
+    long = "If you buy 2 apples and 2 pears at the market near the old town hall and eat one of them how many are left"
+    docs = table(spark, [item.replace("5 red", "6 red").replace("5 blue", "7 blue"), item.replace("5", "6"), long.replace("2 apples", "3 apples").replace("2 pears", "5 pears")])
+    got = contamination.leaks(docs, spark.createDataFrame([(1, item), (2, long)], "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id, r.changed) for r in got} == {(1, 1, True), (2, 2, True)}  # in the first, no stretch has 12 words
 
 
 def test_chats_of_all_layouts_read_back_exactly(spark):
