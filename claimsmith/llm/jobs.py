@@ -34,7 +34,7 @@ def held_out(parts: int, part: int) -> Column:
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies each document belongs to and whether it is the one to keep."""
-    return near_duplicates.near_duplicates(documents(spark, folder))
+    return near_duplicates.near_duplicates(documents(spark, folder), percent=85)
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

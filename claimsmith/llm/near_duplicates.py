@@ -2,7 +2,7 @@
 
 A document's set holds its distinct 5-word shingles (A-Z lower-cased); a shorter text is
 one shingle, a text without words has the empty set and is linked with nothing. Two
-documents are linked when 100 * |intersection| >= 85 * |union|, confirmed on whole sets.
+documents are linked when 100 * |intersection| >= percent * |union|, confirmed on whole sets.
 
 How the work stays linear in the input, whatever a group's size:
 
@@ -23,6 +23,7 @@ one in 100,000.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -36,13 +37,21 @@ from claimsmith.operators.joins import broadcast_if_small
 SHINGLE_WORDS = 5
 PERCENT = 85
 SIGNATURE = 64
-BANDS = 16
 #: Buckets up to this size compare all members; larger ones go through their centre.
 SMALL_BUCKET = 8
 #: How many bands a large bucket is divided by, one after the other.
 DEPTH = 4
-#: Signature positions whose two kept bits may differ; at the threshold 7 do on average.
-MAX_DIFFERING = 21
+
+
+def band_width(percent: int) -> int:
+    """The most signature values a band can have for a pair at the threshold to share one, but for one in 100,000."""
+    return max((w for w in range(1, 9) if (1 - (percent / 100) ** w) ** (SIGNATURE // w) < 1e-5), default=1)
+
+
+def most_differing(percent: int) -> int:
+    """How many positions' two kept bits may differ: the mean at the threshold and 5.45 deviations."""
+    unlike = 0.75 * (1 - percent / 100)
+    return ceil(SIGNATURE * unlike + 5.45 * (SIGNATURE * unlike * (1 - unlike)) ** 0.5)
 
 
 def shingle_sets(texts: pa.Array, words: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
@@ -87,7 +96,7 @@ def super_minhash(elements: np.ndarray, first: np.ndarray, size: int = SIGNATURE
     return best.reshape(sets, size)
 
 
-def _fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _fingerprints(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     """(id, text) to the set's size, two set hashes, band hashes and two bits a position."""
     for batch in slices(batches, "text"):
         elements, first = shingle_sets(batch.column("text"))
@@ -95,7 +104,8 @@ def _fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         sums = np.concatenate([[np.uint64(0)], np.cumsum(elements, dtype=np.uint64)])
         other = np.concatenate([[np.uint64(0)], np.cumsum(mixed(elements), dtype=np.uint64)])
         values = mixed(super_minhash(elements, first).view(np.uint64))
-        bands = values.reshape(len(sizes), BANDS, -1)
+        count = SIGNATURE // width
+        bands = values[:, : count * width].reshape(len(sizes), count, width)
         keys = np.zeros(bands.shape[:2], np.uint64)
         for i in range(bands.shape[2]):
             keys = mixed(keys + bands[:, :, i])
@@ -104,7 +114,7 @@ def _fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.RecordBatch.from_arrays([
             batch.column("id"), pa.array(sizes),
             *(pa.array((s[first[1:]] - s[first[:-1]]).view(np.int64)) for s in (sums, other)),
-            pa.ListArray.from_arrays(pa.array(np.arange(len(sizes) + 1) * BANDS, pa.int32()), pa.array(keys.reshape(-1).view(np.int64))),
+            pa.ListArray.from_arrays(pa.array(np.arange(len(sizes) + 1) * count, pa.int32()), pa.array(keys.reshape(-1).view(np.int64))),
             *(pa.array(b.view(np.int64)) for b in bits),
         ], names=["id", "n", "h1", "h2", "bands", "b1", "b2"])
 
@@ -117,24 +127,24 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(packed, pa.binary())], names=["id", "elements"])
 
 
-def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _confirmed(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """Pairs whose whole sets reach the threshold."""
     for batch in batches:
         keep = []
         for left, right in zip(batch.column("left_set"), batch.column("right_set"), strict=True):
             a, b = np.frombuffer(left.as_buffer(), np.uint64), np.frombuffer(right.as_buffer(), np.uint64)
             both = len(np.intersect1d(a, b, assume_unique=True))
-            keep.append(100 * both >= PERCENT * (len(a) + len(b) - both))
+            keep.append(100 * both >= percent * (len(a) + len(b) - both))
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
-def _alike(other: str) -> Column:
+def _alike(other: str, percent: int) -> Column:
     """Whether a row's size and kept bits allow it to be linked with the one whose columns begin with ``other``."""
     bits = F.col("b1").bitwiseXOR(F.col(f"{other}b1")).bitwiseOR(F.col("b2").bitwiseXOR(F.col(f"{other}b2")))
-    return (100 * F.least("n", f"{other}n") >= PERCENT * F.greatest("n", f"{other}n")) & (F.bit_count(bits) <= MAX_DIFFERING)
+    return (100 * F.least("n", f"{other}n") >= percent * F.greatest("n", f"{other}n")) & (F.bit_count(bits) <= most_differing(percent))
 
 
-def candidate_pairs(classes: DataFrame) -> tuple[DataFrame, DataFrame]:
+def candidate_pairs(classes: DataFrame, percent: int = PERCENT) -> tuple[DataFrame, DataFrame]:
     """Pairs (a, b) worth comparing among classes (id, n, bands, b1, b2), and the ids in large buckets."""
     facts = ["id", "n", "b1", "b2"]
     rows = classes.select("id", F.posexplode("bands").alias("tree", "band")).select("id", "tree", F.xxhash64("tree", "band").alias("key"))
@@ -156,14 +166,14 @@ def candidate_pairs(classes: DataFrame) -> tuple[DataFrame, DataFrame]:
         small = small.select(F.explode("m").alias("x"), "m").select(
             *(F.col(f"x.{x}").alias(x) for x in facts), F.explode("m").alias("y")).select(
             *facts, *(F.col(f"y.{x}").alias(f"c_{x}") for x in facts)).where("id < c_id")
-        found = stars.select(*small.columns).unionByName(small).where((F.col("id") != F.col("c_id")) & _alike("c_")).select(F.least("id", "c_id").alias("a"), F.greatest("id", "c_id").alias("b"))
+        found = stars.select(*small.columns).unionByName(small).where((F.col("id") != F.col("c_id")) & _alike("c_", percent)).select(F.least("id", "c_id").alias("a"), F.greatest("id", "c_id").alias("b"))
         pairs = found if pairs is None else pairs.unionByName(found)
         if depth == 1:
             crowded = stored(large.select("id").distinct(), "crowded")
         if large.isEmpty():
             break
         rows = large.select(*facts, "bands", "tree", F.xxhash64(
-            "key", F.element_at("bands", F.pmod(F.col("tree") + depth, F.lit(BANDS)) + 1)).alias("key"))
+            "key", F.element_at("bands", F.pmod(F.col("tree") + depth, F.lit(SIGNATURE // band_width(percent))) + 1)).alias("key"))
     return pairs.distinct(), crowded
 
 
@@ -175,7 +185,7 @@ def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), row)), pa.array(found)], names=["id", "shingle"])
 
 
-def rare_shingle_pairs(members: DataFrame, sets: DataFrame) -> DataFrame:
+def rare_shingle_pairs(members: DataFrame, sets: DataFrame, percent: int = PERCENT) -> DataFrame:
     """All pairs (a, b) of members (id, n, b1, b2, root) with different roots that may reach the threshold.
 
     With shingles ordered from rare to frequent, two sets that reach it share one among the
@@ -187,8 +197,8 @@ def rare_shingle_pairs(members: DataFrame, sets: DataFrame) -> DataFrame:
     shared = shingles.join(counts, "shingle").groupBy("id").agg(F.array_sort(F.collect_list(F.struct("texts", "shingle"))).alias("s"))
     keys = shared.join(members, "id").select(*members.columns, F.size("s").alias("met"), F.posexplode("s").alias("at", "s"))
     place = F.col("at") + F.col("n") - F.col("met")
-    keys = keys.where(place <= F.col("n") - F.ceil(F.col("n") * PERCENT / 100)).select(
-        *members.columns, F.col("s.shingle").alias("key"), (place <= F.col("n") - F.ceil(F.col("n") * 2 * PERCENT / (100 + PERCENT))).alias("early"))
+    keys = keys.where(place <= F.col("n") - F.ceil(F.col("n") * percent / 100)).select(
+        *members.columns, F.col("s.shingle").alias("key"), (place <= F.col("n") - F.ceil(F.col("n") * 2 * percent / (100 + percent))).alias("early"))
     keys = stored(keys, "rare-shingles")
     # Of two roots under one key, one isn't the key's main root: a linked group isn't compared with itself.
     main = keys.groupBy("key", "root").count().groupBy("key").agg(F.max_by("root", F.struct("count", "root")).alias("main"), F.count("*").alias("roots"))
@@ -197,7 +207,7 @@ def rare_shingle_pairs(members: DataFrame, sets: DataFrame) -> DataFrame:
     small, stray = F.col("early"), F.col("root") != F.col("main")
     pairs = keys.where(small & stray).join(other, "key").unionByName(
         keys.where(small & ~stray).join(other.where("o_root != o_main"), "key"))
-    return pairs.where((F.col("n") <= F.col("o_n")) & (F.col("root") != F.col("o_root")) & _alike("o_")).select(
+    return pairs.where((F.col("n") <= F.col("o_n")) & (F.col("root") != F.col("o_root")) & _alike("o_", percent)).select(
         F.least("id", "o_id").alias("a"), F.greatest("id", "o_id").alias("b")).distinct()
 
 
@@ -228,32 +238,33 @@ def components(links: DataFrame) -> DataFrame:
     return parents
 
 
-def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = PERCENT) -> DataFrame:
     """One row per document: key, n_shingles, component_id and kept.
 
     ``component_id`` is the smallest key reachable over links, ``kept`` marks the document
-    that bears it. A null or wordless text has 0 shingles and is its own component; a
+    that bears it. ``percent`` is the similarity from which documents are linked. A null or
+    wordless text has 0 shingles and is its own component; a
     repeated key counts as repeated documents. Other columns of ``docs`` are not read.
     Keys are whole numbers and never null.
     """
     source = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-    prints = stored(source.mapInArrow(_fingerprints, "id long, n long, h1 long, h2 long, bands array<long>, b1 long, b2 long"), "fingerprints")
+    prints = stored(source.mapInArrow(lambda batches: _fingerprints(batches, band_width(percent)), "id long, n long, h1 long, h2 long, bands array<long>, b1 long, b2 long"), "fingerprints")
     classes = stored(prints.where("n > 0").groupBy("h1", "h2", "n").agg(
         F.min("id").alias("id"), *(F.first(x).alias(x) for x in ("bands", "b1", "b2"))), "classes")
-    pairs, crowded = candidate_pairs(classes)
+    pairs, crowded = candidate_pairs(classes, percent)
     pairs = stored(pairs, "pairs")
     wanted = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).union(crowded).distinct()
     sets = stored(source.join(broadcast_if_small(stored(wanted, "compared")), "id", "left_semi").mapInArrow(_sets, "id long, elements binary")
                   .dropDuplicates(["id"]), "sets")
 
     def confirmed(pairs: DataFrame) -> DataFrame:
-        return stored(pairs.join(sets.toDF("a", "left_set"), "a").join(sets.toDF("b", "right_set"), "b").mapInArrow(_confirmed, "a long, b long"), "confirmed")
+        return stored(pairs.join(sets.toDF("a", "left_set"), "a").join(sets.toDF("b", "right_set"), "b").mapInArrow(lambda batches: _confirmed(batches, percent), "a long, b long"), "confirmed")
 
     links = confirmed(pairs)
     roots = components(links)
     if not crowded.isEmpty():
         members = classes.join(crowded, "id", "left_semi").join(roots, "id", "left").select("id", "n", "b1", "b2", F.coalesce("root", "id").alias("root"))
-        more = confirmed(stored(rare_shingle_pairs(stored(members, "members"), sets), "pairs"))
+        more = confirmed(stored(rare_shingle_pairs(stored(members, "members"), sets, percent), "pairs"))
         if not more.isEmpty():
             roots = components(links.unionByName(more))
     roots = roots.toDF("class_id", "root")

@@ -19,6 +19,9 @@ from claimsmith.llm.repeated_passages import without_repeats
 from claimsmith.llm.storage import stored
 from claimsmith.operators.joins import broadcast_if_small
 
+#: Documents this similar count as copies of each other.
+COPY_PERCENT = 80
+
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The documents whose id isn't listed; the text moves only if the list is long."""
@@ -32,7 +35,7 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near copies."""
-    return _without(docs, near_duplicates(docs).where(~F.col("kept")))
+    return _without(docs, near_duplicates(docs, percent=COPY_PERCENT).where(~F.col("kept")))
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

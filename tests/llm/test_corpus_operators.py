@@ -17,6 +17,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from claimsmith.llm import chat_format as chat
 from claimsmith.llm import contamination, languages, near_duplicates, packing, repeated_passages, sharding, tokens, vector_search
 from claimsmith.llm import language_model as lm
@@ -84,6 +85,14 @@ def test_pairs_are_found_among_many_texts_with_the_same_boilerplate(spark):
     assert [r.component_id for r in sorted(got, key=lambda r: r.doc_id)] == [i - i % 2 for i in range(2000)]
 
 
+def test_the_pipeline_keeps_one_of_two_documents_from_80_percent(spark):
+    base = [f"b{i}" for i in range(104)]
+    docs = table(spark, [" ".join(base), " ".join([*base[:93], *(f"n{i}" for i in range(11))])])  # 89 of 111 shingles in common
+    assert near_duplicates.near_duplicates(docs, percent=85).where("kept").count() == 2
+    assert [r.doc_id for r in corpus_pipeline.one_of_near_copies(spark, docs, "").collect()] == [0]
+    assert (near_duplicates.band_width(85), near_duplicates.most_differing(85)) == (4, 21) and near_duplicates.band_width(80) == 3
+
+
 def test_superminhash_estimates_similarity():
     rng = np.random.default_rng(0)
     shared, own = (rng.integers(0, 2**63, (300, n)).astype(np.uint64) for n in (80, 20))
