@@ -93,6 +93,10 @@ class Decoder:
         return loss.argmin(axis=1), ranked[:, -1], lead
 
 
+def has_letter(text: Column) -> Column:
+    return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
+
+
 def learn(docs: DataFrame, text: str = "text", lang: str = "lang") -> Decoder | None:
     """Fit the bit classifiers on all given rows with a language; None if there are none.
 
@@ -147,5 +151,5 @@ def identify(docs: DataFrame, learn_from: Column, key: str = "doc_id", text: str
                 pa.array(known & (lead < AMBIGUOUS_BELOW))], names=["id", "lang_pred", "score", "ambiguous"])
 
     source = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"),
-                         F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False)).alias("spoken"))
+                         has_letter(F.col(text)).alias("spoken"))
     return source.mapInArrow(decided, "id long, lang_pred string, score double, ambiguous boolean").withColumnRenamed("id", key)

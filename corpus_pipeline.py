@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from claimsmith.llm.contamination import leaks
 from claimsmith.llm.jobs import documents, tokenizer_path
-from claimsmith.llm.languages import UNKNOWN, identify
+from claimsmith.llm.languages import UNKNOWN, has_letter, identify
 from claimsmith.llm.near_duplicates import near_duplicates
 from claimsmith.llm.packing import packed
 from claimsmith.llm.repeated_passages import without_repeats
@@ -29,7 +29,13 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents in no language: without text or without a letter."""
+    """Drop documents in no language: without text or without a letter.
+
+    Without a labelled document no language can be learned, and all documents with letters stay.
+    """
+    spoken = has_letter(F.col("text"))
+    if docs.where(F.col("lang").isNotNull() & spoken).isEmpty():
+        return docs.where(spoken)
     return _without(docs, identify(docs, F.col("lang").isNotNull()).where(F.col("lang_pred") == UNKNOWN))
 
 

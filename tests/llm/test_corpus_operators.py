@@ -191,6 +191,13 @@ def test_languages_are_told_apart_on_held_out_texts(spark):
     assert {r.lang_pred for r in languages.identify(docs, F.lit(False)).collect()} == {"und"}
 
 
+def test_documents_stay_when_no_language_can_be_learned(spark):
+    texts = ["a text without a label", None, "123 !?", "ein anderer Text"]
+    for langs in (None, [None, None, "en", None], ["en", None, None, "de"]):
+        kept = corpus_pipeline.known_language(spark, table(spark, texts, langs), "")
+        assert sorted(r.doc_id for r in kept.collect()) == [0, 3]
+
+
 def test_scores_are_log_probabilities(spark, odd_texts):
     got = {r.doc_id: r for r in lm.scored(table(spark, odd_texts), F.col("doc_id") != 7).collect()}
     counts: dict[str, int] = {}
