@@ -11,7 +11,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimsmith.llm import contamination, languages, near_duplicates, packing, repeated_passages, sharding, tokens, vector_search
+from claimsmith.llm import (
+    collocations, contamination, languages, near_duplicates, packing, repeated_passages, secret_scan, sharding, tokens, vector_search,
+)
 from claimsmith.llm import language_model as lm
 
 SHARDS = 8
@@ -82,3 +84,23 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 2048 tokens."""
     return packing.packed(documents(spark, folder), tokenizer_path())
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds secrets, and how many of the three base kinds."""
+    out = secret_scan.secrets(documents(spark, folder))
+
+    def of(*kinds: str) -> Column:
+        return F.filter("spans", lambda s: s["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+    base = ("assign", "access", "hex")
+    counts = [F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in base]
+    return out.select("doc_id", *counts, F.sha2(listed(of(*base)), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 most strongly tied phrases of two or three words in each language."""
+    return collocations.collocations(documents(spark, folder), longest=3, least=10, inside_percent=50, most=2000)
