@@ -30,7 +30,9 @@ PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 WORD_ENDS = b" \t"
 #: Words in one index, and text bytes read for the next few of them.
 SHARD_WORDS = 2_000_000
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 6 << 20
+#: Hashes are added up in buckets, one for so many bytes of text.
+BUCKET_BYTES = 4 << 20
 #: The bit array has this many places for each frequent phrase, but takes 32 MB at most.
 PLACES = 32
 MOST_PLACES = 1 << 28
@@ -149,16 +151,43 @@ def _shards(batches: Iterator[pa.RecordBatch], longest: int) -> Iterator[tuple[S
         yield from ready(held)
 
 
-def _hash_counts(longest: int):
+def _hashed(longest: int, least: int, bits: int):
+    """The hashes of each shard's phrases with their counts up to ``least``, a row per bucket of hashes."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for text, numbers, own, low in _shards(batches, longest):
             for length, at, counts in phrases(numbers, longest, own):
-                keys = text.phrase_hashes(at + low, length)
-                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], names=["key", "count"])
+                keys, counts = text.phrase_hashes(at + low, length), np.minimum(counts, least).astype(np.min_scalar_type(least))
+                bucket = (keys >> np.uint64(64 - bits)).astype(np.min_scalar_type((1 << bits) - 1))
+                order = np.argsort(bucket, kind="stable")
+                bucket = bucket[order]
+                first = np.flatnonzero(np.concatenate([[True], bucket[1:] != bucket[:-1]]))
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(bucket[first].astype(np.int64)), _packed(keys[order], first), _packed(counts[order], first),
+                ], names=["bucket", "keys", "counts"])
 
     return count
 
 
+def _packed(values: np.ndarray, first: np.ndarray) -> pa.Array:
+    """The bytes of stretches of an array, one value per stretch."""
+    offsets = (np.append(first, len(values)) * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(offsets.tobytes()), pa.py_buffer(values.tobytes())])
+
+
+def _frequent(least: int):
+    """The hashes of one bucket whose counts add up to ``least``."""
+    def add_up(rows: pa.Table) -> pa.Table:
+        keys = np.frombuffer(b"".join(rows.column("keys").to_pylist()), dtype=np.uint64)
+        counts = np.frombuffer(b"".join(rows.column("counts").to_pylist()), dtype=np.min_scalar_type(least))
+        order = np.argsort(keys)
+        keys = keys[order]
+        first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+        often = np.add.reduceat(counts[order].astype(np.int64), first) >= least
+        return pa.table({"key": keys[first[often]].view(np.int64)})
+
+    return add_up
+
+
 def _text_counts(longest: int, marks):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         places = np.frombuffer(marks.value, dtype=np.uint8)
@@ -200,8 +229,10 @@ def phrase_counts(docs: DataFrame, longest: int = 3, least: int = 10, lang: str
     counts all words of its language. A null text reads as empty, a null language as ``und``.
     """
     source = docs.select(F.coalesce(F.col(lang), F.lit("und")).alias("lang"), F.col(text).alias("text"))
-    hashed = source.mapInArrow(_hash_counts(longest), "key long, count long")
-    frequent = stored(hashed.groupBy("key").agg(F.sum("count").alias("count")).where(F.col("count") >= least).select("key"), "frequent-phrases")
+    size = source.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    bits = max(6, (size // BUCKET_BYTES).bit_length())
+    hashed = source.mapInArrow(_hashed(longest, least, bits), "bucket long, keys binary, counts binary")
+    frequent = stored(hashed.groupBy("bucket").applyInArrow(_frequent(least), "key long"), "frequent-phrases")
     marks = docs.sparkSession.sparkContext.broadcast(_marks(frequent))
     found = source.mapInArrow(_text_counts(longest, marks), "lang string, phrase string, words int, count long")
     return found.groupBy("lang", "phrase", "words").agg(F.sum("count").alias("count")).where((F.col("count") >= least) | F.col("phrase").isNull())
