@@ -30,7 +30,7 @@ PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 WORD_ENDS = b" \t"
 #: Words in one index, and text bytes read for the next few of them.
 SHARD_WORDS = 2_000_000
-SHARD_BYTES = 6 << 20
+SHARD_BYTES = 3 << 20
 #: Hashes are added up in buckets, one for so many bytes of text.
 BUCKET_BYTES = 4 << 20
 #: The bit array has this many places for each frequent phrase, but takes 32 MB at most.
