@@ -716,3 +716,13 @@ SELECT provider_npi, md5(CAST(provider_npi AS VARCHAR)) AS provider_key, count(*
        sum(expected) AS total_expected,
        CASE WHEN sum(expected) <> 0 THEN sum(allowed_charge_amt) / sum(expected) END AS charge_index
 FROM lines GROUP BY provider_npi"""
+
+NIGHTLY_TOTALS_SQL = f"""
+WITH fact AS ({MERGED_FACT_SQL}), grouped AS (
+    SELECT 'state' AS summary, state_code AS group_value, * FROM fact
+    UNION ALL SELECT 'diagnosis', primary_diagnosis_code, * FROM fact
+    UNION ALL SELECT 'month', strftime(date_trunc('month', claims_start_date), '%Y-%m-%d'), * FROM fact
+    UNION ALL SELECT 'age', CAST(patient_age_at_claim AS VARCHAR), * FROM fact)
+SELECT summary, group_value, count(*) AS claim_count, sum(program_payment_amt) AS total_payment,
+       sum(total_patient_cost) AS total_patient_cost
+FROM grouped GROUP BY 1, 2"""

@@ -8,6 +8,7 @@ write them under a fresh folder inside the cluster's shared folder
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimsmith.plans import analytics, audits, staging, warehouse
 from claimsmith.plans.models import ClaimsModels, load_diagnosis_lookup
@@ -551,3 +552,40 @@ def predict_patient_cost(spark: SparkSession, root: str) -> DataFrame:
     """Each patient's gross claim amount of 2010, predicted from 2008 and 2009."""
     m = _models(spark, root)
     return analytics.predict_patient_cost(m.inpatient, m.carrier)
+
+
+# Upkeep of the stored fact --------------------------------------------------------------------
+
+def merge_claims_by_landing_month(spark: SparkSession, root: str) -> DataFrame:
+    """Merge claims into the fact month by month as they landed; what each merge brought."""
+    from claimsmith.plans import upkeep
+    wh = _warehouse(spark, "monthly-merge")
+    return upkeep.merge_claims_by_landing_month(
+        _models(spark, root, ["landed_at"]), wh.gold(warehouse.FACT_TABLE),
+        wh.path("silver", "arrivals"), wh.path("gold", "merge_log"))
+
+
+def _snapshots_through(spark: SparkSession, root: str, last_year: str) -> DataFrame:
+    return RawTables(spark, root).beneficiary_summary.where(F.col("file_year") <= last_year)
+
+
+def apply_snapshot_to_fact(spark: SparkSession, root: str, last_year: str = "2009") -> DataFrame:
+    """Build the fact from snapshots up to a year, then carry the later ones into it."""
+    from claimsmith.plans import upkeep
+    t = RawTables(spark, root)
+    before = ClaimsModels(_snapshots_through(spark, root, last_year), t.inpatient_claims,
+                          t.carrier_claims, t.icd9_codes)
+    return upkeep.apply_snapshot_to_fact(before, _models(spark, root),
+                                         _warehouse(spark, "snapshot").gold(warehouse.FACT_TABLE))
+
+
+def nightly_warehouse_update(spark: SparkSession, root: str, cutoff: str = "2010-07-01 00:00:00",
+                             last_year: str = "2009") -> DataFrame:
+    """Bring late claims and a new snapshot into the stored fact; the dashboard's totals."""
+    from claimsmith.plans import nightly
+    before, late = _split_models(spark, root, cutoff)
+    before = ClaimsModels(_snapshots_through(spark, root, last_year), before.inpatient_raw,
+                          before.carrier_raw, before.lookup_raw, before.carry)
+    wh = _warehouse(spark, "nightly")
+    return nightly.nightly_warehouse_update(before, late, wh.gold(warehouse.FACT_TABLE),
+                                            wh.path("gold", "totals"))

@@ -75,3 +75,9 @@ def read_date_range(spark: SparkSession, path: str, start: str | dt.date,
                                               F.lit(e.replace(day=1)).cast("date"))
     days = F.col(date_col).between(F.lit(s).cast("date"), F.lit(e).cast("date"))
     return df.where(months & days).drop(FACT_MONTH_COLUMN)
+
+
+def is_written(spark: SparkSession, path: str) -> bool:
+    """Whether a table was written there to the end, by the marker that Spark leaves last."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)

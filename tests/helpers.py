@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import math
 
 import duckdb
@@ -42,3 +43,8 @@ def assert_same(df, folder: str, sql: str) -> None:
     want = sorted_rows(want)
     assert len(got) == len(want)
     assert got == want
+
+
+def data_files(path: str) -> set[str]:
+    """The data files of a month-partitioned table on a local disk."""
+    return set(glob.glob(f"{path}/*=*/*.parquet"))
