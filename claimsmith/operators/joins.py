@@ -98,3 +98,19 @@ def join_unique(left: DataFrame, right: DataFrame, key: str | list[str], how: st
     if hot is None:
         return left.join(right, on, how)
     return salted_join(left, right, on, how, hot, hot_on)
+
+
+def longest_listed_prefix(codes: DataFrame, listed: DataFrame, least: int = 3) -> DataFrame:
+    """For each code the longest listed one that it starts with: code, matched_code.
+
+    ``codes`` and ``listed`` have one column ``code``. A listed code matches itself whatever its
+    length; a shorter one needs ``least`` characters. Each distinct code is joined by equality on
+    its own prefixes, so codes are never compared pairwise. Codes without a match are left out.
+    """
+    distinct = codes.where(F.col("code").isNotNull()).distinct()
+    shorter = F.transform(F.sequence(F.lit(least), F.greatest(F.length("code") - 1, F.lit(least))),
+                          lambda size: F.substring(F.col("code"), F.lit(1), size))
+    starts = F.when(F.length("code") > least, F.array_append(shorter, F.col("code"))).otherwise(F.array("code"))
+    found = distinct.select("code", F.explode(starts).alias("matched_code")).join(
+        listed.select(F.col("code").alias("matched_code")).distinct(), "matched_code")
+    return found.groupBy("code").agg(F.max_by("matched_code", F.length("matched_code")).alias("matched_code"))

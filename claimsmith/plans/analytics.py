@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimsmith.functions import month_start, period_start, surrogate_key
+from claimsmith.operators.joins import join_lookup, longest_listed_prefix
 from claimsmith.operators.relational import filter_date_window, union_parts, with_total
 from claimsmith.plans.marts import FACT_WINDOW
 
@@ -361,3 +362,17 @@ def predict_patient_cost(inpatient: DataFrame, carrier: DataFrame, year: int = 2
     slope, base = (1.0, 0.0) if line.slope is None or line.base is None else (line.slope, line.base)
     return patients.select("patient_id", F.greatest(F.lit(0.0), F.lit(base) + F.lit(slope) * F.col("second")).alias("predicted_gross"),
                            "actual_gross")
+
+
+def label_claims_by_parent_code(claims: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Claims with the description of their diagnosis code or else of the nearest broader one listed.
+
+    ``claims`` are conformed claims. A code listed k times gives k rows per claim, as in the fact.
+    """
+    codes = longest_listed_prefix(claims.select(F.col("primary_diagnosis_code").alias("code")),
+                                  lookup.select(F.col("icd9_code").alias("code")))
+    keyed = claims.select(surrogate_key("claim_id", "claim_category", "segment").alias("medical_claim_pk"), "primary_diagnosis_code")
+    matched = join_lookup(keyed, codes, "primary_diagnosis_code", "code")
+    described = lookup.select("icd9_code", F.col("description").alias("matched_description"))
+    return join_lookup(matched, described, "matched_code", "icd9_code").select(
+        "medical_claim_pk", "primary_diagnosis_code", "matched_code", "matched_description")

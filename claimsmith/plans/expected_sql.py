@@ -726,3 +726,18 @@ WITH fact AS ({MERGED_FACT_SQL}), grouped AS (
 SELECT summary, group_value, count(*) AS claim_count, sum(program_payment_amt) AS total_payment,
        sum(total_patient_cost) AS total_patient_cost
 FROM grouped GROUP BY 1, 2"""
+
+PARENT_CODE_SQL = STAGED_CTES + """
+, claims AS (
+    SELECT md5(claim_id || '-Inpatient-' || coalesce(segment, '_dbt_utils_surrogate_key_null_')) AS medical_claim_pk,
+           primary_diagnosis_code, claims_start_date FROM stg_inpatient
+    UNION ALL SELECT md5(claim_id || '-Carrier-' || segment), primary_diagnosis_code, claims_start_date FROM stg_carrier
+), best AS (
+    SELECT c.code, arg_max(l.icd9_code, length(l.icd9_code)) AS matched_code
+    FROM (SELECT DISTINCT primary_diagnosis_code AS code FROM claims) c
+    JOIN icd9_codes l ON l.icd9_code = c.code OR (starts_with(c.code, l.icd9_code) AND length(l.icd9_code) >= 3)
+    GROUP BY 1
+)
+SELECT medical_claim_pk, primary_diagnosis_code, matched_code, description AS matched_description
+FROM claims LEFT JOIN best ON code = primary_diagnosis_code LEFT JOIN icd9_codes ON icd9_code = matched_code
+WHERE claims_start_date BETWEEN DATE '2008-01-01' AND DATE '2010-12-31'"""

@@ -7,6 +7,8 @@ write them under a fresh folder inside the cluster's shared folder
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -589,3 +591,53 @@ def nightly_warehouse_update(spark: SparkSession, root: str, cutoff: str = "2010
     wh = _warehouse(spark, "nightly")
     return nightly.nightly_warehouse_update(before, late, wh.gold(warehouse.FACT_TABLE),
                                             wh.path("gold", "totals"))
+
+
+# Lookup releases, typed tables and versions ------------------------------------------------------
+
+def read_lookup_releases(spark: SparkSession, root: str) -> DataFrame:
+    """Every record of the delivered lookup files, quoted fields with line breaks included."""
+    from claimsmith.sources.separated import read_separated
+    return read_separated(RawTables(spark, root).lookup_releases, ["icd9_code", "description", "coding_note"])
+
+
+def relabel_fact_from_lookup_release(spark: SparkSession, root: str) -> DataFrame:
+    """Build the fact, then put the newest lookup release into use on its stored claims."""
+    from claimsmith.plans import upkeep
+    wh = _warehouse(spark, "relabel")
+    return upkeep.relabel_fact_from_release(_models(spark, root), RawTables(spark, root).lookup_releases,
+                                            wh.gold(warehouse.FACT_TABLE), wh.path("silver", "lookup"))
+
+
+def register_typed_datasets(spark: SparkSession, root: str) -> DataFrame:
+    """Land the archives and register one typed table per dataset; the columns found."""
+    from claimsmith.plans import typed
+    return typed.register_typed_datasets(RawTables(spark, root), _warehouse(spark, "typed"))
+
+
+def publish_fact_versions(spark: SparkSession, root: str,
+                          load_times: tuple[str, ...] = ("2009-01-01", "2010-01-01", "2011-01-01")) -> DataFrame:
+    """Publish the fact as of several load times under one name; one row per version."""
+    from claimsmith.plans import versions
+    times = [dt.datetime.fromisoformat(t).replace(tzinfo=dt.timezone.utc) for t in load_times]
+    wh = _warehouse(spark, "versions")
+    return versions.publish_fact_versions(_models(spark, root, ["landed_at"]).fact, times,
+                                          wh.path("silver", "arrived"), wh.gold(warehouse.FACT_TABLE))
+
+
+# Broader codes and payment shifts ----------------------------------------------------------------
+
+def label_claims_by_parent_code(spark: SparkSession, root: str) -> DataFrame:
+    """Claims of the fact's window with the nearest listed diagnosis code and its description."""
+    from claimsmith.operators.relational import filter_date_window
+    from claimsmith.plans import marts
+    m = _models(spark, root)
+    claims = filter_date_window(marts.conformed_claims(m.inpatient, m.carrier), "claims_start_date", *marts.FACT_WINDOW)
+    return analytics.label_claims_by_parent_code(claims, m.lookup)
+
+
+def flag_payment_shifts(spark: SparkSession, root: str) -> DataFrame:
+    """Months whose payments fall outside the bounds that earlier months set."""
+    from claimsmith.plans import shifts
+    store = _warehouse(spark, "shifts").path("gold", "payment_sketches")
+    return shifts.flag_payment_shifts(_models(spark, root).fact, store, dt.date(2010, 1, 1))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 RAW_TABLES = (
     "beneficiary_summary", "inpatient_claims", "carrier_claims", "icd9_codes",
-    "landing_files", "landed_objects",
+    "landing_files", "landed_objects", "lookup_releases",
 )
 
 
@@ -49,3 +49,7 @@ class RawTables:
     @property
     def landed_objects(self) -> DataFrame:
         return self.table("landed_objects")
+
+    @property
+    def lookup_releases(self) -> DataFrame:
+        return self.table("lookup_releases")
