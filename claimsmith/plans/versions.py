@@ -18,7 +18,11 @@ from claimsmith.sources.sinks import read_stored, write_month_partitioned
 
 
 def point_table(spark: SparkSession, name: str, path: str, schema: T.StructType) -> None:
-    """Let the table ``name`` show the Parquet files below ``path``; one statement if it exists."""
+    """Let the table ``name`` show the Parquet files below ``path``; one statement if it exists.
+
+    It has the columns of ``schema`` alone, without those that only name folders. Filters on
+    the others still skip files by their statistics.
+    """
     database, table = name.split(".")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     if spark.catalog.tableExists(name):
@@ -27,7 +31,7 @@ def point_table(spark: SparkSession, name: str, path: str, schema: T.StructType)
             return
         spark.sql(f"DROP VIEW {name}")
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
-    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet LOCATION '{path}'")
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet OPTIONS (recursiveFileLookup 'true') LOCATION '{path}'")
 
 
 def shown_path(spark: SparkSession, name: str) -> str:

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from claimsmith.operators.relational import union_parts
 from claimsmith.plans import analytics, audits, staging
 from claimsmith.plans.models import ClaimsModels
-from claimsmith.schemas import FACT_COLUMNS
+from claimsmith.plans.versions import point_table
+from claimsmith.schemas import FACT_COLUMNS, FACT_SCHEMA
 from claimsmith.sources.tables import RawTables
 from claimsmith.sources.sinks import (
     read_month_partitioned, write_month_partitioned, write_table,
@@ -214,21 +215,12 @@ def publish_silver_views(spark: SparkSession, wh: Warehouse, namespace: str = "s
     return counts
 
 
-def publish_gold_views(spark: SparkSession, wh: Warehouse, namespace: str = "gold") -> None:
-    """Create or replace ``{namespace}.{table}`` over each stored gold table.
-
-    A fact without rows has no files to read a schema from, so its view states the columns.
-    """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}")
-    fact = read_fact(spark, wh)
-    if fact.isEmpty():
-        columns = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in fact.schema)
-        body = f"SELECT {columns} WHERE false"
-    else:
-        body = f"SELECT {', '.join(FACT_COLUMNS)} FROM {_files(wh.gold(FACT_TABLE))}"
-    spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{FACT_TABLE} AS {body}")
-    for name in (PROVIDER_TABLE, DATE_TABLE):
-        spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{name} AS SELECT * FROM {_files(wh.gold(name))}")
+def name_gold_tables(models: ClaimsModels, wh: Warehouse, namespace: str = "gold") -> None:
+    """Let ``{namespace}.{table}`` show each stored gold table, one catalog statement each."""
+    spark = models.spark
+    point_table(spark, f"{namespace}.{FACT_TABLE}", wh.gold(FACT_TABLE), FACT_SCHEMA)
+    for name, df in ((PROVIDER_TABLE, models.provider_dim), (DATE_TABLE, models.date_dim())):
+        point_table(spark, f"{namespace}.{name}", wh.gold(name), df.schema)
 
 
 def publish_gold_tables(models: ClaimsModels, wh: Warehouse, namespace: str = "gold") -> DataFrame:
@@ -237,7 +229,7 @@ def publish_gold_tables(models: ClaimsModels, wh: Warehouse, namespace: str = "g
     write_fact(models, wh)
     build_provider_dim(models, wh)
     build_date_dim(models, wh)
-    publish_gold_views(spark, wh, namespace)
+    name_gold_tables(models, wh, namespace)
     listed = []
     for name in (FACT_TABLE, PROVIDER_TABLE, DATE_TABLE):
         table = spark.table(f"{namespace}.{name}")
@@ -290,7 +282,7 @@ def refresh(tables: RawTables, wh: Warehouse, database: str = "bronze",
     write_fact(models, wh)
     build_provider_dim(models, wh)
     build_date_dim(models, wh)
-    publish_gold_views(spark, wh, gold)
+    name_gold_tables(models, wh, gold)
     checks = run_fact_checks(spark, wh)
     failed = checks.agg(F.count(F.when(~F.col("passed"), 1)).cast("bigint").alias("checks_failed"))
     parts = []

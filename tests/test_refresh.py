@@ -37,7 +37,7 @@ def test_refresh_twice_is_stable(spark, sf001, scratch):
         assert published.exceptAll(expected).isEmpty(), name
 
 
-def test_gold_view_of_a_fact_without_rows(spark, sf001, scratch):
+def test_gold_table_of_a_fact_without_rows(spark, sf001, scratch):
     wh = warehouse.Warehouse(f"{scratch}/wh")
     tables = RawTables(spark, sf001)
     models = ClaimsModels(tables.beneficiary_summary, tables.inpatient_claims.where("false"),
@@ -45,6 +45,6 @@ def test_gold_view_of_a_fact_without_rows(spark, sf001, scratch):
     warehouse.write_fact(models, wh)
     warehouse.build_provider_dim(models, wh)
     warehouse.build_date_dim(models, wh)
-    warehouse.publish_gold_views(spark, wh, "gold_empty")
+    warehouse.name_gold_tables(models, wh, "gold_empty")
     assert spark.table("gold_empty.fct_medical_claims").columns == FACT_COLUMNS
     assert spark.table("gold_empty.fct_medical_claims").isEmpty()
