@@ -68,8 +68,9 @@ def salted_join(left: DataFrame, right: DataFrame, on: list[str], how: str, hot:
     hot_on = hot_on or on
     flags = F.broadcast(hot)
     lft = left.join(flags, hot_on, "left")
-    salt = F.when(F.col("_buckets").isNotNull(),
-                  F.pmod(F.monotonically_increasing_id(), F.col("_buckets"))).otherwise(F.lit(0))
+    # A stream has no row positions, so there a hash of the row deals it out.
+    position = F.xxhash64(*left.columns) if left.isStreaming else F.monotonically_increasing_id()
+    salt = F.when(F.col("_buckets").isNotNull(), F.pmod(position, F.col("_buckets"))).otherwise(F.lit(0))
     lft = lft.withColumn("_salt", salt.cast("int")).drop("_buckets")
     rgt = right.join(flags, hot_on, "left")
     spread = F.when(F.col("_buckets").isNotNull(),

@@ -433,7 +433,7 @@ def _claim_streams(spark: SparkSession, root: str):
     # Stored once: every micro-batch joins the current patients.
     patients = new_run_dir(spark, "stream-patients")
     m.patients.write.parquet(patients)
-    return ClaimStreams(inp, car, spark.read.parquet(patients), m.lookup)
+    return ClaimStreams(inp, car, spark.read.parquet(patients), m.lookup, m.hot_patients)
 
 
 def stream_claims_fact(spark: SparkSession, root: str) -> DataFrame:

@@ -49,12 +49,17 @@ def read_stream(spark: SparkSession, folder: str, schema: T.StructType,
 
 @dataclass
 class ClaimStreams:
-    """Arriving raw claims and the static tables they are joined with."""
+    """Arriving raw claims and the static tables they are joined with.
+
+    ``hot_patients`` lists patients with very many claims, whose claims are spread over
+    several tasks where patients are too many to be broadcast.
+    """
 
     inpatient: DataFrame
     carrier: DataFrame
     patients: DataFrame
     lookup: DataFrame
+    hot_patients: DataFrame | None = None
 
     def staged(self) -> tuple[DataFrame, DataFrame]:
         return staging.stage_inpatient(self.inpatient), staging.stage_carrier(self.carrier)
@@ -62,7 +67,8 @@ class ClaimStreams:
     def fact(self) -> DataFrame:
         """Each arriving claim staged, windowed, joined and keyed as in the batch fact."""
         inp, car = self.staged()
-        return marts.build_claims_fact(inp, car, self.patients, self.lookup).select(*FACT_COLUMNS)
+        return marts.build_claims_fact(inp, car, self.patients, self.lookup,
+                                       hot_patients=self.hot_patients).select(*FACT_COLUMNS)
 
     def bad_fields(self) -> DataFrame:
         inp = staging.bad_fields(staging.require_keys(self.inpatient, "desynpuf_id", "clm_id"),

@@ -113,3 +113,16 @@ def test_streams_end_at_the_batch_answers(spark, odd_dir, scratch):
     _same(read_cost_trend(spark, f"{scratch}/trend"), analytics.patient_cost_trend(m.fact))
     stream_patient_cost_trend(trend, f"{scratch}/trend", f"{scratch}/ck_trend")
     _same(read_cost_trend(spark, f"{scratch}/trend"), analytics.patient_cost_trend(m.fact))
+
+
+def test_a_stream_spreads_the_claims_of_hot_patients(spark, odd_dir, scratch, monkeypatch):
+    """With no patient table small enough to broadcast and hot patients from 50 claims on."""
+    from claimsmith.operators import joins
+    monkeypatch.setattr(joins, "UNIQUE_BROADCAST_MAX_ROWS", 0)
+    m = ClaimsModels.from_dir(spark, odd_dir)
+    m.rows_per_task = 50
+    assert m.hot_patients.count() > 0
+    tables = RawTables(spark, odd_dir)
+    parts = [read_stream(spark, odd_dir, getattr(tables, name).schema, f"{name}.parquet") for name in ("inpatient_claims", "carrier_claims")]
+    stream_claims_fact(ClaimStreams(*parts, m.patients, m.lookup, m.hot_patients), f"{scratch}/fact", f"{scratch}/bad", f"{scratch}/ck")
+    _same(spark.read.parquet(f"{scratch}/fact").drop("claim_month"), ClaimsModels.from_dir(spark, odd_dir).fact)
