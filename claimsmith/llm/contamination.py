@@ -8,6 +8,9 @@ stands for one value in the document. Slots outside the stretch don't matter.
 
 Only every window length-th window of a document is hashed against all windows of the items:
 a common run of twice the length holds one of them wherever it begins.
+
+A template says too little about items that are very short or mostly numbers. They count as
+leaked where a document holds exactly their words, one after the other.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ from claimsmith.operators.joins import broadcast_if_small
 
 #: Common template words that make a leak; a shorter item must agree but for its first word.
 LEAST_RUN = 12
-#: Items of fewer words can't be told from chance and are left out.
+#: Items of fewer words, or of less text than the next figure, are found by their exact words only.
 LEAST_ITEM = 8
 #: Of the run, so many words must be text and not placeholders.
 LEAST_LITERAL = 6
@@ -45,16 +48,40 @@ def _window_length(words: Column) -> Column:
     return F.when(F.size(words) >= 12, 6).otherwise(4)
 
 
+def exact_copies(source: DataFrame, items: DataFrame) -> DataFrame:
+    """(doc, item, run_words, changed) where a document (doc, text) has all words of an item (item, plain) in a row.
+
+    Documents are searched for the first words of the items, up to three, and the rest is compared there.
+    """
+    items = items.withColumn("length", F.least(F.size("plain"), F.lit(3)))
+    lengths = sorted(row["length"] for row in items.select("length").distinct().collect())  # 3 at most
+    heads = items.select("item", "plain", "length", F.xxhash64(F.slice("plain", 1, F.col("length"))).alias("hash"))
+    places = source.select("doc", words_of(F.col("text")).alias("words"))
+    found = None
+    for length in lengths:
+        starts = F.sequence(F.lit(0), F.size("words") - length)
+        hashes = F.transform(starts, lambda i: F.xxhash64(F.slice("words", i + 1, F.lit(length))))
+        at = places.where(F.size("words") >= length).select("doc", "words", F.posexplode(hashes).alias("place", "hash"))
+        hits = at.join(broadcast_if_small(heads.where(F.col("length") == length)), "hash")
+        hits = hits.where(F.slice("words", F.col("place") + 1, F.size("plain")) == F.col("plain"))
+        part = hits.select("doc", "item", F.size("plain").alias("run_words"), F.lit(False).alias("changed")).distinct()
+        found = part if found is None else found.unionByName(part)
+    return found
+
+
 def leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text", item_key: str = "item_id", item_text: str = "text") -> DataFrame:
     """One row per document and item it holds: both keys, run_words and changed.
 
     ``run_words`` is the longest such stretch, ``changed`` tells that slots in it have other values.
-    Null and short texts hold nothing; repeated rows of either table count once. Other columns
+    Null and empty texts hold nothing; repeated rows of either table count once. Other columns
     are not read, and no row is returned for a clean document.
     """
     source = docs.select(F.col(key).alias("doc"), F.col(text).alias("text")).where("text is not null")
     items = benchmark.select(F.col(item_key).alias("item"), words_of(F.col(item_text)).alias("plain"), words_of(template(F.col(item_text))).alias("form"))
-    items = items.where(F.size("plain") >= LEAST_ITEM).withColumn("length", _window_length(F.col("form")))
+    items = items.where("item is not null and size(plain) > 0 and plain[0] != ''").distinct()
+    telling = (F.size("plain") >= LEAST_ITEM) & (F.size(F.filter("form", lambda w: ~w.rlike(SLOT))) >= LEAST_LITERAL)
+    brief = items.where(~telling).select("item", "plain")
+    items = items.where(telling).withColumn("length", _window_length(F.col("form")))
     windows = items.select("item", "length", F.explode(F.sequence(F.lit(0), F.size("form") - F.col("length"))).alias("at"), "form").select(
         "item", "at", "length", F.xxhash64(F.slice("form", F.col("at") + 1, F.col("length"))).alias("hash"))
     lengths = [row["length"] for row in items.select("length").distinct().collect()]  # 4 and 6 at most
@@ -96,4 +123,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str
     held = laid.withColumn("stretches", stretches).where(F.size("stretches") > 0).withColumn("best", best).where("best is not null").select(
         "doc", "item", F.col("best.size").alias("run_words"), inside(F.col("best")).alias("slots"))
     changed = F.exists("slots", lambda s: s["a"] != s["b"])
-    return held.groupBy("doc", "item").agg(F.max("run_words").alias("run_words"), F.min(changed).alias("changed")).withColumnsRenamed({"doc": key, "item": item_key})
+    out = held.groupBy("doc", "item").agg(F.max("run_words").alias("run_words"), F.min(changed).alias("changed"))
+    if not brief.isEmpty():
+        out = out.unionByName(exact_copies(source, brief))
+    return out.withColumnsRenamed({"doc": key, "item": item_key})

@@ -274,6 +274,17 @@ def test_slots_with_two_meanings_end_a_stretch_and_not_the_search(spark):
     assert {(r.doc_id, r.item_id, r.changed) for r in got} == {(1, 1, True), (2, 2, True)}  # in the first, no stretch has 12 words
 
 
+def test_exact_copies_of_items_of_any_length_are_found(spark):
+    """Items of 1 to 30 words, of text or of numbers, against a search of every document."""
+    rng = random.Random(12)
+    items = [(n, " ".join(words(rng, n, "word"))) for n in range(1, 31)] + [(50, "What is 7 times 8 minus 5"), (51, " ".join(map(str, range(12)))), (52, None), (53, " ")]
+    around = [" ".join(words(rng, 15, "other")) for _ in items]
+    texts = [f"{a} {text or ''}\n {a}" for a, (_, text) in zip(around, items)] + [f"{a} {text}x" for a, (_, text) in zip(around, items[:5])] + [None, "", "7 times"]
+    got = {(r.doc_id, r.item_id) for r in contamination.leaks(table(spark, texts), spark.createDataFrame([*items, items[0]], "item_id long, text string")).collect()}
+    padded = [f" {' '.join((t or '').split())} " for t in texts]
+    assert got == {(doc, item) for doc, text in enumerate(padded) for item, words_ in items if words_ and words_.strip() and f" {words_} " in text}
+
+
 def test_chats_of_all_layouts_read_back_exactly(spark):
     tricky = r"\### Assistant: </turn> \l \\n <turn>" + "\n ok"
     import json
