@@ -198,16 +198,18 @@ def rare_shingle_pairs(members: DataFrame, sets: DataFrame, percent: int = PERCE
     keys = shared.join(members, "id").select(*members.columns, F.size("s").alias("met"), F.posexplode("s").alias("at", "s"))
     place = F.col("at") + F.col("n") - F.col("met")
     keys = keys.where(place <= F.col("n") - F.ceil(F.col("n") * percent / 100)).select(
-        *members.columns, F.col("s.shingle").alias("key"), (place <= F.col("n") - F.ceil(F.col("n") * 2 * percent / (100 + percent))).alias("early"))
+        *members.columns, F.col("s.shingle").alias("key"), (F.col("n") - place).alias("rest"), (place <= F.col("n") - F.ceil(F.col("n") * 2 * percent / (100 + percent))).alias("early"))
     keys = stored(keys, "rare-shingles")
     # Of two roots under one key, one isn't the key's main root: a linked group isn't compared with itself.
     main = keys.groupBy("key", "root").count().groupBy("key").agg(F.max_by("root", F.struct("count", "root")).alias("main"), F.count("*").alias("roots"))
     keys = stored(keys.join(main.where("roots > 1").drop("roots"), "key"), "mixed-keys")
-    other = keys.select("key", *(F.col(x).alias(f"o_{x}") for x in (*members.columns, "main")))
+    other = keys.select("key", *(F.col(x).alias(f"o_{x}") for x in (*members.columns, "main", "rest")))
     small, stray = F.col("early"), F.col("root") != F.col("main")
     pairs = keys.where(small & stray).join(other, "key").unionByName(
         keys.where(small & ~stray).join(other.where("o_root != o_main"), "key"))
-    return pairs.where((F.col("n") <= F.col("o_n")) & (F.col("root") != F.col("o_root")) & _alike("o_", percent)).select(
+    # From the first common shingle on, two sets share at most what the shorter rest holds.
+    enough = (100 + percent) * F.least("rest", "o_rest") >= percent * (F.col("n") + F.col("o_n"))
+    return pairs.where((F.col("n") <= F.col("o_n")) & (F.col("root") != F.col("o_root")) & enough & _alike("o_", percent)).select(
         F.least("id", "o_id").alias("a"), F.greatest("id", "o_id").alias("b")).distinct()
 
 
