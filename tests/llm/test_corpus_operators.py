@@ -245,6 +245,15 @@ def test_scores_follow_arcs_and_failures_of_a_proper_distribution(spark, monkeyp
     assert {r.score for r in lm.scored(table(spark, texts[-3:]), F.lit(False)).collect()} == {0.0}
 
 
+def test_every_row_is_scored_whatever_its_key(spark):
+    """Rows with the same key or none keep their own score, also beside columns named like the results."""
+    docs = spark.createDataFrame([(1, "a b a b", 5), (1, "b", 5), (None, "a b", 5), (None, None, None)], "doc_id long, text string, score int")
+    got = lm.scored(docs, F.col("doc_id") == 1).collect()
+    assert sorted((r.doc_id or 0, r.n_tokens, r.n_known) for r in got) == [(0, 1, 1), (0, 3, 3), (1, 2, 2), (1, 5, 5)]
+    assert all(r.score < 0 for r in got)
+    assert lm.scored(docs.limit(0), F.lit(True)).count() == 0
+
+
 def test_shards_are_even_gapless_and_repeatable(spark, odd_texts):
     docs = table(spark, odd_texts * 7)
     rows = sharding.shuffled_shards(docs, 4).collect()
