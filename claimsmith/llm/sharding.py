@@ -22,11 +22,12 @@ LEAST_BUCKETS = 64
 def shuffled_shards(records: DataFrame, shards: int, seed: int = 1, text: str = "text") -> DataFrame:
     """All columns of the records plus their shard (from 0) and slot in it (gapless from 0).
 
-    The bucket depends on the whole record and the seed, so a task that runs again deals the
-    same. ``text`` is the column that makes up most of a record's size. Nulls hash like values,
-    and repeated records share a bucket; a table without rows gives none.
+    The result depends on the records and the seed alone, not on how many tasks deal them out.
+    ``text`` is the column that makes up most of a record's size. Nulls hash like values, and
+    repeated records share a bucket; a table without rows gives none. Columns that are named
+    ``shard`` or ``slot`` already are replaced.
     """
-    columns = records.columns
+    columns = [c for c in records.columns if c.lower() not in ("shard", "slot")]
     size = records.agg(F.sum(F.coalesce(F.octet_length(text), F.lit(0)) + 64).alias("bytes")).first()["bytes"] or 0
     buckets = max(ceil(size / BUCKET_BYTES), LEAST_BUCKETS)
     mark = F.xxhash64(F.lit(seed), *columns)
@@ -34,7 +35,8 @@ def shuffled_shards(records: DataFrame, shards: int, seed: int = 1, text: str =
     counts = records.select(F.pmod(mark, F.lit(buckets)).alias("bucket")).groupBy("bucket").count()
     before = counts.select("bucket", (F.sum("count").over(Window.orderBy("bucket")) - F.col("count")).alias("before"))
     # Sorted first: what Fisher-Yates starts from must not depend on the order of arrival.
-    order = packed.groupBy("bucket").agg(F.array_sort(F.collect_list(F.struct("mark", "record"))).alias("records"))
+    # A fixed number of partitions: the seed of each shuffle comes from its partition's number.
+    order = packed.repartition(buckets, "bucket").groupBy("bucket").agg(F.array_sort(F.collect_list(F.struct("mark", "record"))).alias("records"))
     mixed = order.sortWithinPartitions("bucket").select("bucket", F.shuffle("records", seed).alias("records"))
     dealt = mixed.select("bucket", F.posexplode("records").alias("place", "one")).join(broadcast_if_small(before), "bucket")
     position = F.col("before") + F.col("place")

@@ -264,6 +264,16 @@ def test_shards_are_even_gapless_and_repeatable(spark, odd_texts):
     assert sharding.shuffled_shards(docs.limit(0), 4).count() == 0
 
 
+def test_shards_depend_on_the_seed_and_not_on_partitions_or_old_shards(spark):
+    docs = spark.range(500).select(F.col("id").alias("doc_id"), F.col("id").cast("string").alias("text"))
+    dealt = []
+    for parts in ("3", "8"):
+        spark.conf.set("spark.sql.shuffle.partitions", parts)
+        again = docs.repartition(int(parts)).withColumns({"shard": F.lit(9), "slot": F.lit("old")})
+        dealt.append({r.doc_id: (r.shard, r.slot) for r in sharding.shuffled_shards(again, 4).collect()})
+    assert dealt[0] == dealt[1] and {shard for shard, _ in dealt[0].values()} == {0, 1, 2, 3}
+
+
 def test_reparameterised_questions_are_found(spark):
     item = "A train leaves the old station and Anna rides 30 km in 2 hours while Ben waits for Anna near the big gate"
     other = item.replace("30", "45").replace("Anna", "Clara").replace("Ben", "Otto")
