@@ -29,8 +29,9 @@ from claimsmith.llm.storage import stored
 from claimsmith.llm.words import mixed, slices, split_words
 
 LEAST_COUNT = 2
-#: Words making up at least one token in this many get a short number, two million at most.
-FREQUENT_SHARE = 1 << 21
+#: Words making up at least one token in this many get a short number: four million at most,
+#: which take 64 MB in a task.
+FREQUENT_SHARE = 1 << 22
 DISCOUNT = 0.5
 END = np.uint64(1)
 #: The short numbers begin here; 0 stands for no word, and other words are their hash.
