@@ -46,12 +46,12 @@ def one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages that an earlier document has; a document of which nothing is left goes."""
-    cut = without_repeats(docs).where("n_removed > 0").select("doc_id", "kept_text", (F.col("n_removed") == F.col("n_words")).alias("emptied"))
+    cut = without_repeats(docs).where("n_removed > 0").select("doc_id", F.col("kept_text").alias("text"), (F.col("n_removed") == F.col("n_words")).alias("emptied"))
     changed = stored(cut, "shortened")
     ids = broadcast_if_small(changed.select("doc_id"))
     whole = docs.join(ids, "doc_id", "left_anti").select(*docs.columns)
-    new = docs.join(ids, "doc_id", "left_semi").drop("text", "n_chars").join(changed.where("not emptied"), "doc_id")
-    return whole.unionByName(new.withColumn("text", F.col("kept_text")).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns))
+    left = changed.where("not emptied").select("doc_id", "text", F.length("text").cast("long").alias("n_chars"))
+    return whole.unionByName(docs.join(ids, "doc_id", "left_semi").drop("text", "n_chars").join(left, "doc_id").select(*docs.columns))
 
 
 def without_benchmark_questions(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
