@@ -198,6 +198,16 @@ def test_documents_stay_when_no_language_can_be_learned(spark):
         assert sorted(r.doc_id for r in kept.collect()) == [0, 3]
 
 
+def test_the_pipeline_cuts_repeated_passages_beside_any_column(spark):
+    passage = " ".join(f"w{i}" for i in range(60))
+    docs = spark.createDataFrame([(1, passage, 0, "x", 1), (2, f"new {passage} end", 0, "y", 2), (3, passage, 0, "z", 3), (4, None, 0, None, None)],
+                                 "doc_id long, text string, n_chars long, kept_text string, emptied int")
+    got = corpus_pipeline.without_repeated_passages(spark, docs, "")
+    assert got.columns == docs.columns
+    rows = {r.doc_id: (" ".join((r.text or "").split()), r.kept_text, r.emptied) for r in got.collect()}
+    assert rows == {1: (passage, "x", 1), 2: ("new end", "y", 2), 4: ("", None, None)}
+
+
 def test_scores_are_log_probabilities(spark, odd_texts):
     got = {r.doc_id: r for r in lm.scored(table(spark, odd_texts), F.col("doc_id") != 7).collect()}
     counts: dict[str, int] = {}
