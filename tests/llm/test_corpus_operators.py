@@ -8,6 +8,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -176,6 +177,19 @@ def test_search_equals_brute_force(spark):
     assert max(r.query_id for r in got) < 900
 
 
+def test_a_search_looks_up_few_vectors_at_a_time():
+    rng = np.random.default_rng(5)
+    vectors = rng.integers(-9, 10, (4096, 64))
+    tracemalloc.start()
+    at, to, score = vector_search.best_of_shard(np.arange(1024), vectors[:1024], np.arange(4096), vectors, 20)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 300e6
+    scores = vectors @ vectors[7]
+    assert to[at == 7].tolist() == [i for i in np.lexsort((np.arange(4096), -scores)) if i != 7][:20]
+    assert score[at == 7].tolist() == scores[to[at == 7]].tolist()
+
+
 def test_languages_are_told_apart_on_held_out_texts(spark):
     rng = random.Random(4)
     syllables = {"aa": ["ka", "lo", "mi"], "bb": ["sch", "ung", "ei"], "cc": ["tion", "eau", "oi"], "dd": ["ció", "ñe", "rr"]}
