@@ -20,7 +20,7 @@ from claimsmith.operators.joins import longest_listed_prefix
 from claimsmith.plans import shifts, typed, upkeep, versions
 from claimsmith.plans.expected_sql import FACT_SQL
 from claimsmith.plans.models import ClaimsModels
-from claimsmith.schemas import FACT_COLUMNS
+from claimsmith.schemas import FACT_COLUMNS, FACT_SCHEMA
 from claimsmith.sources.archives import extract_blocks
 from claimsmith.sources.separated import read_separated
 from helpers import assert_same, data_files, sorted_rows
@@ -155,3 +155,15 @@ def test_a_planted_shift_is_flagged_and_nothing_else(spark, scratch):
             assert row.outside_rows == sum(p < row.lower_bound or p > row.upper_bound for p in now)
     again = shifts.judge_months(new, f"{scratch}/sketches").collect()
     assert {(r.start_month, r.claim_rows, r.shifted) for r in again} == {(m, r.claim_rows, r.shifted) for m, r in got.items() if m >= dt.date(2009, 6, 1)}
+
+
+def test_versions_are_copied_without_moving_rows_between_tasks(spark, scratch, monkeypatch):
+    moved = []
+    write = versions.write_month_partitioned
+    monkeypatch.setattr(versions, "write_month_partitioned", lambda *a, **k: (moved.append(not k.get("grouped")), write(*a, **k)))
+    fact = spark.range(4).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in FACT_SCHEMA if f.name != "claims_start_date"],
+                                 F.lit("2008-03-04").cast("date").alias("claims_start_date"), F.timestamp_seconds(F.col("id") * 86400).alias("landed_at"))
+    load = dt.datetime(1970, 1, 3, tzinfo=dt.timezone.utc)
+    got = versions.publish_fact_versions(fact, [load], f"{scratch}/arrived", f"{scratch}/fact", "gold.copied_versions").collect()
+    assert sorted((r.version, r.fact_rows) for r in got) == [(1, 2), (2, 4)]
+    assert moved == [True, False, False]
