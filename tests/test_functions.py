@@ -14,6 +14,7 @@ from claimsmith.functions import (
     is_valid_date, is_valid_integer, parse_compact_date, surrogate_key,
 )
 from claimsmith.operators.relational import date_spine
+from claimsmith.plans import audits
 
 ODD_DATES = ["20090229", "20080229", "2009-03-14", "0", "20101301", "201006", "20081131",
              "20101231", "19431231", "00000000", " 20080101", "2008010a", None]
@@ -121,3 +122,10 @@ def test_profile_counts_nulls_and_exact_distinct_values(spark):
         want[("t", name)] = (len(vals), sum(v is None for v in vals),
                              len({v for v in vals if v is not None}))
     assert got == want
+
+
+def test_state_changes_compare_a_patients_snapshots_without_joins(spark):
+    rows = [("a", "2008", "1"), ("a", "2010", "2"), ("a", "2010", "1"), ("a", "2010", "2"), ("b", "2008", "1"), ("b", "2009", None), ("b", "2010", "3"), ("c", "2009", "4")]
+    changes = audits.beneficiary_state_changes(spark.createDataFrame(rows, "patient_id string, snapshot_year string, state_code string"))
+    assert sorted(map(tuple, changes.collect())) == [("a", "2008", "2010", "1", "2"), ("b", "2008", "2010", "1", "3")]
+    assert "Join" not in changes._jdf.queryExecution().optimizedPlan().toString()
