@@ -3,6 +3,8 @@ lands nothing new."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import functions as F
 
 from claimsmith.plans import warehouse
@@ -48,3 +50,11 @@ def test_gold_table_of_a_fact_without_rows(spark, sf001, scratch):
     warehouse.name_gold_tables(models, wh, "gold_empty")
     assert spark.table("gold_empty.fct_medical_claims").columns == FACT_COLUMNS
     assert spark.table("gold_empty.fct_medical_claims").isEmpty()
+
+
+def test_the_fact_reads_the_stored_patients(spark, scratch):
+    """The latest snapshot of each patient is picked once, when the silver tables are stored."""
+    folder = f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    stored = warehouse.store_silver(ClaimsModels.from_dir(spark, folder), warehouse.Warehouse(scratch))
+    assert [path.rsplit("/", 2)[-2] for path in stored.patients.inputFiles()][:1] == ["stg_beneficiaries"]
+    assert stored.patient_rows_at_most == stored.patients.count()
