@@ -37,6 +37,8 @@ from claimsmith.operators.joins import broadcast_if_small
 SHINGLE_WORDS = 5
 PERCENT = 85
 SIGNATURE = 64
+#: Bytes of text worked on at once; every shingle takes part in several arrays.
+SLICE_BYTES = 1 << 18
 #: Buckets up to this size compare all members; larger ones go through their centre.
 SMALL_BUCKET = 8
 #: How many bands a large bucket is divided by, one after the other.
@@ -98,7 +100,7 @@ def super_minhash(elements: np.ndarray, first: np.ndarray, size: int = SIGNATURE
 
 def _fingerprints(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     """(id, text) to the set's size, two set hashes, band hashes and two bits a position."""
-    for batch in slices(batches, "text"):
+    for batch in slices(batches, "text", SLICE_BYTES):
         elements, first = shingle_sets(batch.column("text"))
         sizes = np.diff(first)
         sums = np.concatenate([[np.uint64(0)], np.cumsum(elements, dtype=np.uint64)])
@@ -121,7 +123,7 @@ def _fingerprints(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(id, text) to each whole set as bytes."""
-    for batch in slices(batches, "text"):
+    for batch in slices(batches, "text", SLICE_BYTES):
         elements, first = shingle_sets(batch.column("text"))
         packed = [elements[a:b].tobytes() for a, b in zip(first[:-1], first[1:], strict=True)]
         yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(packed, pa.binary())], names=["id", "elements"])

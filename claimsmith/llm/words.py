@@ -13,8 +13,9 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 #: Rows of one Arrow batch are handled in slices of about this many text bytes; the arrays
 #: built for a slice take up to 50 times its size, in every worker process at once.
 SLICE_BYTES = 1 << 20
@@ -58,7 +59,7 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _hashed(codes: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A hash of each stretch of codes, whatever lies before it."""
-    up, down = _powers(1 << max(20, len(codes).bit_length()))
+    up, down = _powers(1 << max(18, len(codes).bit_length()))
     sums = np.zeros(len(codes) + 1, dtype=np.uint64)
     np.cumsum(codes * up[: len(codes)], out=sums[1:])
     return mixed((sums[ends] - sums[begins]) * down[begins])
@@ -163,14 +164,15 @@ def window_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     return mixed(joined(length)[: max(len(hashes) - length + 1, 0)] + np.uint64(length))
 
 
-def slices(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about ``SLICE_BYTES`` of text, one row at least."""
+def slices(batches: Iterator[pa.RecordBatch], text: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``size`` bytes of text, one row at least."""
     for batch in batches:
         if not batch.num_rows:
             continue
-        _, offsets = text_bytes(batch.column(text))
+        offsets = np.zeros(batch.num_rows + 1, np.int64)
+        np.cumsum(pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False), out=offsets[1:])
         low = 0
         while low < batch.num_rows:
-            high = max(low + 1, int(np.searchsorted(offsets, offsets[low] + SLICE_BYTES, side="right")) - 1)
+            high = max(low + 1, int(np.searchsorted(offsets, offsets[low] + size, side="right")) - 1)
             yield batch.slice(low, high - low)
             low = high

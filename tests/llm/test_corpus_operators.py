@@ -344,3 +344,15 @@ def test_chats_of_all_layouts_read_back_exactly(spark):
 
 def test_tokenizer_folder_is_a_setting():
     assert tokenizer_path().startswith(os.environ["TOKENIZER_DIR"])
+
+
+def test_shingle_sets_of_a_large_batch_take_little_memory():
+    rng = random.Random(4)
+    texts = [" ".join(words(rng, 400)) for _ in range(2000)]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(2000)), pa.array(texts)], names=["id", "text"])
+    list(near_duplicates._sets(iter([batch.slice(0, 1)])))
+    tracemalloc.start()
+    found = sum(part.num_rows for part in near_duplicates._sets(iter([batch])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == 2000 and peak < 20e6
